@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.feeds import GENERATION, LOAD, PERIOD_KEY
+from loadlens.functions.parsing import parse_decimal
 from loadlens.functions.timebucket import month_start
+from loadlens.operators import fetchlog as FL
+from loadlens.operators import landing as L
 from loadlens.operators import mart as M
 from loadlens.operators import measures as A
 from loadlens.operators import quality as Q
 from loadlens.operators import staging as S
 from loadlens.operators import timeseries as TS
 from loadlens.plans import inputs as I
-from loadlens.sources.tables import read_grid_areas
+from loadlens.plans import pipeline as PL
+from loadlens.plans.warehouse import Warehouse
+from loadlens.session import new_workspace
+from loadlens.sources import pages as P
+from loadlens.sources.tables import read_feed_pages, read_fetch_attempts, read_grid_areas
 
 #: Staged load columns read by the daily demand chart.
 MART_COLS_LOAD = ("business_date", "forecast_load_mw", "actual_load_mw")
@@ -384,3 +391,139 @@ def area_monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("area_code", month_start("business_date").alias("month")).agg(
         F.count(F.lit(1)).alias("periods"), A.mae_cols()[0], *A.bias_cols())
 
+
+
+# ---------------------------------------------------------------- pages and landing
+
+def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.parse_pages(read_feed_pages(spark, data_dir))
+
+
+def unnest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record of every usable landed page, in page and record order."""
+    records = P.unnest_pages(_parsed_pages(spark, data_dir))
+    value_text = F.when(F.col("feed") == LOAD.name, F.col(P.VALUE_FIELD[LOAD.name])) \
+        .when(F.col("feed") == GENERATION.name, F.col(P.VALUE_FIELD[GENERATION.name]))
+    return records.select("page_id", "feed", "group_code", "request_date", "page_no", "position",
+                          "dtime_utc", "point_code", "business_date", value_text.alias("value_text"))
+
+
+def rejected_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose body is not JSON or has no ``value`` array (they yield no records)."""
+    return P.rejected_pages(_parsed_pages(spark, data_dir))
+
+
+def raw_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_records(P.unnest_pages(_parsed_pages(spark, data_dir)), LOAD)
+
+
+def raw_generation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_records(P.unnest_pages(_parsed_pages(spark, data_dir)), GENERATION)
+
+
+def _new_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = P.feed_records(P.unnest_pages(_parsed_pages(spark, data_dir)), LOAD,
+                           extra=("request_date", "page_no"))
+    return L.with_arrival(L.new_records(batch, I.raw(spark, data_dir, LOAD)))
+
+
+def new_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load records of the landed pages that the raw load table does not hold yet."""
+    return _new_load_records(spark, data_dir).select(
+        "page_id", "position", "point_code", "dtime_utc", "arrival")
+
+
+def assign_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ids for the new load records: above the table's maximum, rising with arrival."""
+    after_id = L.max_raw_id(I.raw(spark, data_dir, LOAD))
+    return L.with_raw_ids(_new_load_records(spark, data_dir), after_id).select(
+        "page_id", "position", "raw_id")
+
+
+def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable pages and records: invalid_json, no_value, duplicate_page, null_key, bad_number."""
+    parsed = _parsed_pages(spark, data_dir)
+    page_cols = ("page_id", "feed", "request_date")
+    bad_pages = parsed.where(F.col("page_status") != "ok").select(
+        *page_cols, F.lit(None).cast("int").alias("position"), F.col("page_status").alias("reason"))
+    dup_pages = P.duplicate_copies(parsed).select(
+        *page_cols, F.lit(None).cast("int").alias("position"), F.lit("duplicate_page").alias("reason"))
+    records = P.unnest_pages(parsed)
+    checks = [F.when(F.col("dtime_utc").isNull(), F.lit("null_key"))]
+    for spec in (LOAD, GENERATION):
+        bad = F.lit(False)
+        for field in spec.measure_fields:
+            bad = bad | (F.col(field).isNotNull() & parse_decimal(field).isNull())
+        checks.append(F.when((F.col("feed") == spec.name) & bad, F.lit("bad_number")))
+    record_reasons = records.select(
+        *page_cols, "position",
+        F.explode(F.filter(F.array(*checks), lambda r: r.isNotNull())).alias("reason"))
+    return bad_pages.unionByName(dup_pages).unionByName(record_reasons).select(
+        "page_id", "position", "reason", "feed", "request_date")
+
+
+def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.retry_summary(read_fetch_attempts(spark, data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.refetch_plan(_parsed_pages(spark, data_dir), read_fetch_attempts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- write jobs
+
+def _warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    return PL.new_warehouse(spark, new_workspace(spark, label), data_dir)
+
+
+def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the fetched pages into a warehouse over the landed raw tables; the appended rows."""
+    wh = _warehouse(spark, data_dir, "ingest")
+    return PL.ingest_pages(wh, read_feed_pages(spark, data_dir)).appended_rows()
+
+
+def stage_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw load feed into a fresh staged table and return the table."""
+    return PL.stage_feed(_warehouse(spark, data_dir, "stage-load"), LOAD)
+
+
+def stage_generation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.stage_feed(_warehouse(spark, data_dir, "stage-generation"), GENERATION)
+
+
+def publish_mart_view(spark: SparkSession, data_dir: str, view: str = "analysis_mart") -> DataFrame:
+    """Stage both feeds, publish the analysis table as a SQL view and read it back by name."""
+    wh = _warehouse(spark, data_dir, "publish")
+    PL.stage_feed(wh, LOAD)
+    PL.stage_feed(wh, GENERATION)
+    PL.publish_mart(wh, view)
+    return spark.table(view).select("point_code", PERIOD_KEY, "business_date", "actual_load_mw",
+                                    "forecast_error_mw", "renewable_generation_mw", "ramp_mw")
+
+
+def export_mart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the analysis table to a month-partitioned snapshot folder and read it back."""
+    path = new_workspace(spark, "snapshot")
+    snap = PL.export_mart(I.analysis_mart(spark, data_dir), path)
+    return snap.select("point_code", PERIOD_KEY, "business_date", "month", "actual_load_mw",
+                       "forecast_error_mw", "renewable_generation_mw", "ramp_mw")
+
+
+REFRESH_COLUMNS = ("point_code", PERIOD_KEY, "actual_load_mw", "forecast_error_mw", "ramp_mw")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new pages, stage both feeds and return the refreshed analysis table.
+
+    When landed rows violate the staged constraints, nothing is staged, the
+    violations are printed as the job's report, and no rows are returned.
+    """
+    wh = _warehouse(spark, data_dir, "refresh")
+    result = PL.refresh(wh, read_feed_pages(spark, data_dir))
+    if result.mart is None:
+        result.violations.show(20, truncate=False)
+        return wh.staged(LOAD).limit(0).select(
+            "point_code", PERIOD_KEY, "actual_load_mw",
+            F.lit(None).cast("decimal(13,3)").alias("forecast_error_mw"),
+            F.lit(None).cast("decimal(13,3)").alias("ramp_mw"))
+    return result.mart.select(*REFRESH_COLUMNS)
