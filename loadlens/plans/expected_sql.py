@@ -426,3 +426,23 @@ SELECT r.point_code, r.period_end_utc, CAST(count(*) AS BIGINT) AS versions,
 FROM ranked r JOIN winners w ON r.point_code = w.point_code AND r.period_end_utc = w.period_end_utc
 GROUP BY r.point_code, r.period_end_utc HAVING count(*) > 1
 """
+
+STREAMING_STAGE_LOAD = STAGED_CTES + """
+SELECT point_code, period_end_utc, actual_load_mw, forecast_load_mw, source_raw_id FROM staged_load
+"""
+
+STREAMING_MART_RAMPS = STAGED_CTES + """
+SELECT point_code, period_end_utc, actual_load_mw, forecast_error_mw, ramp_mw FROM mart
+"""
+
+PUBLISH_MART_VIEW = STAGED_CTES + """
+SELECT point_code, period_end_utc, business_date, actual_load_mw, forecast_error_mw,
+       renewable_generation_mw, ramp_mw
+FROM mart
+"""
+
+EXPORT_MART_SNAPSHOT = STAGED_CTES + """
+SELECT point_code, period_end_utc, business_date, CAST(date_trunc('month', business_date) AS DATE) AS month,
+       actual_load_mw, forecast_error_mw, renewable_generation_mw, ramp_mw
+FROM mart
+"""
