@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from loadlens.feeds import MW
 
-# A trailing UTC designator or numeric offset; the key is UTC whatever it says.
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
-# ISO date-time with a space or T, minutes required, seconds and fraction optional.
-_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# ISO date-time shape: yyyy-MM-dd, then T or space, then at least HH:mm.
+_DATE_PART = 10
+_MIN_DATETIME_LEN = 16
 
 
 def _col(c) -> Column:
@@ -39,30 +37,36 @@ def parse_decimal(c, dtype=MW) -> Column:
     return decimal_text(c).try_cast(dtype)
 
 
-def utc_text(c) -> Column:
-    return F.regexp_replace(F.trim(_col(c)), _ZONE_SUFFIX, "")
-
-
 def is_iso_datetime(c) -> Column:
-    return utc_text(c).rlike(_ISO_DATETIME)
+    """Date, ``T`` or space, then a time of at least hours and minutes.
+
+    Spark's cast would also take a bare date (as midnight); the feeds' keys
+    must carry a time, so the shape is checked first with cheap string
+    functions instead of a regular expression.
+    """
+    text = F.trim(_col(c))
+    return (F.length(text) >= _MIN_DATETIME_LEN) & \
+        F.substring(text, _DATE_PART + 1, 1).isin("T", " ") & \
+        (F.substring(text, 5, 1) == "-") & (F.substring(text, _DATE_PART + 4, 1) == ":")
 
 
 def parse_utc(c) -> Column:
     """Date-time text -> TIMESTAMP_NTZ holding UTC.
 
     Space or ``T`` separator, fraction kept; a trailing ``Z`` or ``+hh:mm`` is
-    ignored because the feeds' UTC fields are UTC whatever they are spelled.
-    Anything else (dates alone, junk) gives NULL.
+    ignored (the NTZ cast drops it), because the feeds' UTC fields are UTC
+    whatever they are spelled.  Bare dates and junk give NULL.
     """
-    text = utc_text(c)
-    return F.when(text.rlike(_ISO_DATETIME), text.try_cast("timestamp_ntz"))
+    return F.when(is_iso_datetime(c), F.trim(_col(c)).try_cast("timestamp_ntz"))
 
 
 def is_iso_date(c) -> Column:
-    return F.trim(_col(c)).rlike(_ISO_DATE)
+    """``yyyy-MM-dd`` shape, checked with cheap string functions."""
+    text = F.trim(_col(c))
+    return (F.length(text) == _DATE_PART) & (F.substring(text, 5, 1) == "-") & \
+        (F.substring(text, 8, 1) == "-")
 
 
 def parse_date(c) -> Column:
     """``yyyy-MM-dd`` text -> DATE; anything else gives NULL."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(is_iso_date(c), F.trim(_col(c)).try_cast("date"))
