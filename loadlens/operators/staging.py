@@ -14,7 +14,7 @@ Staging semantics:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.feeds import PERIOD_KEY, SERIES, FeedSpec
@@ -113,20 +113,18 @@ def first_version(typed: DataFrame, series=SERIES, key: str = PERIOD_KEY,
                   order: str = "source_raw_id", keep_null_keys_apart: bool = False) -> DataFrame:
     """Keep, per series and period, the row with the smallest ``order`` value.
 
-    Planned as a two-phase aggregate: each map task already keeps one row per
-    key before the shuffle, so a key replayed millions of times costs one row
-    per task in the exchange, not one task holding every copy.  With
-    ``keep_null_keys_apart`` every NULL-key row stays a row of its own.
+    ``row_number() == 1`` lets Spark insert a partial group limit before the
+    shuffle: each map task already keeps one row per key, so a key replayed
+    millions of times costs one row per task in the exchange, not one task
+    holding every copy.  The result stays hash-partitioned on (series, key).
+    With ``keep_null_keys_apart`` every NULL-key row stays a row of its own.
     """
-    group = [F.col(c) for c in series] + [F.col(key)]
+    parts = [F.col(c) for c in series] + [F.col(key)]
     if keep_null_keys_apart:
-        group.append(F.when(F.col(key).isNull(), F.col(order)).alias("_null_key_row"))
-    payload = [c for c in typed.columns if c not in (*series, key)]
-    winner = F.min_by(F.struct(*[F.col(c) for c in payload]), F.col(order)).alias("_w")
-    out = typed.groupBy(*group).agg(winner)
-    return out.select(*[F.col(c) for c in (*series, key)],
-                      *[F.col(f"_w.{c}").alias(c) for c in payload]) \
-        .select(*typed.columns)
+        parts.append(F.when(F.col(key).isNull(), F.col(order)))
+    w = Window.partitionBy(*parts).orderBy(F.col(order).asc())
+    return typed.withColumn("_version", F.row_number().over(w)) \
+        .where(F.col("_version") == 1).drop("_version")
 
 
 def staged_rows(raw: DataFrame, spec: FeedSpec, series=SERIES) -> DataFrame:

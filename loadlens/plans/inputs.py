@@ -29,9 +29,9 @@ def typed(spark: SparkSession, data_dir: str, spec: FeedSpec, validate: bool = T
 def staged(spark: SparkSession, data_dir: str, spec: FeedSpec, columns=None) -> DataFrame:
     """Validated first-version rows of a feed (not written).
 
-    ``columns`` limits the winner's carried columns to what the caller reads:
-    the deduplication aggregate carries them in one struct, which Catalyst
-    cannot prune afterwards.  Validation still covers every raw column.
+    ``columns`` limits the carried columns to what the caller reads, so the
+    deduplication shuffle moves only those.  Validation still covers every
+    raw column.
     """
     cols = S.staged_columns(spec) if columns is None else \
         [c for c in S.staged_columns(spec) if c in set(columns) | {"point_code", "period_end_utc"}]

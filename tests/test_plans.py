@@ -16,7 +16,7 @@ def test_mart_has_no_single_partition_exchange(spark, fixture_dir):
 def test_measures_skip_the_generation_feed(spark, fixture_dir):
     plan = _plan(jobs.mae(spark, fixture_dir))
     assert "generation_feed" not in plan
-    assert "Window" not in plan
+    assert "lag(" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, fixture_dir):
