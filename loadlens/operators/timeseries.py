@@ -6,8 +6,9 @@ task.  :func:`previous_period` gets the same answer with bounded partitions:
 1. rows are partitioned by (series, UTC day of the key) and lagged inside
    that bucket; a struct is lagged so "no previous row" differs from "previous
    value is NULL";
-2. the last row of every bucket is lagged over the (small) per-day summary
-   of its series, which bridges midnight and any run of empty days;
+2. the last row of every bucket (an aggregate, pre-aggregated map-side) is
+   lagged over the small per-day summary of its series, which bridges
+   midnight and any run of empty days;
 3. the carried row fills in where the bucket has no earlier row.
 
 A bucket holds at most one day of one series, whatever the data volume, and
@@ -34,10 +35,9 @@ def previous_period(df: DataFrame, values=("actual_load_mw",), series=SERIES,
     snap = F.struct(F.col(ts).alias("ts"), *[F.col(v).alias(v) for v in values])
     bucketed = df.withColumn(_DAY, F.col(ts).cast("date"))
     in_day = Window.partitionBy(*series, _DAY).orderBy(ts)
-    lagged = (bucketed
-              .withColumn("_prev", F.lag(snap).over(in_day))
-              .withColumn("_last_of_day", F.lead(F.col(ts)).over(in_day).isNull()))
-    day_ends = lagged.where(F.col("_last_of_day")).select(*series, _DAY, snap.alias("_end"))
+    lagged = bucketed.withColumn("_prev", F.lag(snap).over(in_day))
+    # Partial aggregation keeps one row per series-day and map task before the shuffle.
+    day_ends = bucketed.groupBy(*series, _DAY).agg(F.max_by(snap, F.col(ts)).alias("_end"))
     carried = day_ends.select(
         *series, _DAY,
         F.lag("_end").over(Window.partitionBy(*series).orderBy(_DAY)).alias("_carry"))

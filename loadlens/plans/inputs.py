@@ -12,9 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens.feeds import GENERATION, LOAD, FeedSpec
 from loadlens.operators import mart as M
 from loadlens.operators import staging as S
+from loadlens.operators import timeseries as TS
+from loadlens.session import checkpoint_dir
 from loadlens.sources.tables import read_raw_feed
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used before the previous-row lookup, which reads its input twice (the
+    in-day window and the per-day carry): without it, both branches would
+    rescan, revalidate and reshuffle the raw feeds.  It also cuts lineage, so
+    a lost executor never forces the raw shuffles to be recomputed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def raw(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
     return read_raw_feed(spark, data_dir, spec)
 
@@ -55,7 +69,7 @@ def staged_generation(spark: SparkSession, data_dir: str, columns=None) -> DataF
 
 def load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged load rows with forecast errors and ramps (the mart without generation)."""
-    return M.load_periods(staged_load(spark, data_dir, MART_LOAD_COLUMNS))
+    return M.load_periods(materialized(staged_load(spark, data_dir, MART_LOAD_COLUMNS)))
 
 
 def with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +78,10 @@ def with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.analysis_mart(staged_load(spark, data_dir, MART_LOAD_COLUMNS),
-                           staged_generation(spark, data_dir, ("pv_mw", "wind_mw")))
+    joined = M.join_generation(M.with_forecast_error(staged_load(spark, data_dir, MART_LOAD_COLUMNS)),
+                               staged_generation(spark, data_dir, ("pv_mw", "wind_mw")))
+    rows = materialized(M.with_renewable_generation(joined))
+    return TS.demand_ramps(rows).select(*M.MART_COLUMNS)
 
 
 def mart_without_ramps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,14 +92,14 @@ def renewable_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.staged_load(spark, data_dir, ("actual_load_mw",))
+    staged = I.materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
     out = TS.with_gap_seconds(TS.previous_period(staged, values=("actual_load_mw",)))
     return out.select("point_code", PERIOD_KEY, "previous_period_end_utc",
                       "previous_actual_load_mw", "previous_gap_seconds")
 
 
 def demand_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.staged_load(spark, data_dir, ("actual_load_mw",))
+    staged = I.materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
     return TS.demand_ramps(staged).select("point_code", PERIOD_KEY, "ramp_mw", "absolute_ramp_mw")
 
 
@@ -252,7 +252,7 @@ def duplicate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.staged_load(spark, data_dir, ())
+    staged = I.materialized(I.staged_load(spark, data_dir, ()))
     return Q.period_gaps(TS.irregular_steps(TS.previous_period(staged, values=())))
 
 
@@ -281,7 +281,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     duplicate and mismatch counts come from their own aggregates and are
     joined per series.
     """
-    staged = I.staged_load(spark, data_dir, ("business_date", "forecast_load_mw", "actual_load_mw"))
+    staged = I.materialized(
+        I.staged_load(spark, data_dir, ("business_date", "forecast_load_mw", "actual_load_mw")))
     with_prev = TS.previous_period(staged, values=())
     irregular = F.col("previous_period_end_utc").isNotNull() & \
         ((F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != F.make_dt_interval(
@@ -305,7 +306,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.staged_generation(spark, data_dir, ("business_date", "demand_mw", "pv_mw", "wind_mw"))
+    staged = I.materialized(
+        I.staged_generation(spark, data_dir, ("business_date", "demand_mw", "pv_mw", "wind_mw")))
     with_prev = TS.previous_period(staged, values=())
     irregular = F.col("previous_period_end_utc").isNotNull() & \
         ((F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != F.make_dt_interval(
