@@ -446,3 +446,259 @@ SELECT point_code, period_end_utc, business_date, CAST(date_trunc('month', busin
        actual_load_mw, forecast_error_mw, renewable_generation_mw, ramp_mw
 FROM mart
 """
+
+TYPED_GENERATION_RECORDS = r"""
+SELECT raw_id AS source_raw_id, point_code,
+       try_cast(regexp_replace(trim(dtime_utc), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP)
+           AS period_end_utc,
+       try_cast(trim(business_date) AS DATE) AS business_date,
+       try_cast(trim(replace(demand, ',', '.')) AS DECIMAL(12,3)) AS demand_mw,
+       try_cast(trim(replace(pv, ',', '.')) AS DECIMAL(12,3)) AS pv_mw,
+       try_cast(trim(replace(wi, ',', '.')) AS DECIMAL(12,3)) AS wind_mw,
+       try_cast(trim(replace(swm_p, ',', '.')) AS DECIMAL(12,3)) AS swm_parallel_mw,
+       try_cast(trim(replace(swm_np, ',', '.')) AS DECIMAL(12,3)) AS swm_non_parallel_mw,
+       try_cast(regexp_replace(trim(publication_ts_utc), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP)
+           AS published_at_utc
+FROM generation_feed
+"""
+
+# Violations of the staged constraints, one row per raw row, column and reason.
+RAW_CONSTRAINT_VIOLATIONS = r"""
+WITH cells AS (
+    SELECT 'load' AS feed, raw_id, dtime_utc, business_date, publication_ts_utc,
+           [('load_fcst', load_fcst), ('load_actual', load_actual)] AS measures
+    FROM load_feed
+    UNION ALL
+    SELECT 'generation', raw_id, dtime_utc, business_date, publication_ts_utc,
+           [('demand', demand), ('pv', pv), ('wi', wi), ('swm_p', swm_p), ('swm_np', swm_np)]
+    FROM generation_feed
+),
+ts_ok AS (
+    SELECT *,
+        regexp_matches(regexp_replace(trim(dtime_utc), '(Z|[+-][0-9]{2}:?[0-9]{2})$', ''),
+            '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$')
+          AND try_cast(regexp_replace(trim(dtime_utc), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) IS NOT NULL
+          AS key_ok,
+        regexp_matches(regexp_replace(trim(publication_ts_utc), '(Z|[+-][0-9]{2}:?[0-9]{2})$', ''),
+            '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$')
+          AND try_cast(regexp_replace(trim(publication_ts_utc), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) IS NOT NULL
+          AS pub_ok,
+        regexp_matches(trim(business_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+          AND try_cast(trim(business_date) AS DATE) IS NOT NULL AS date_ok
+    FROM cells
+)
+SELECT feed, raw_id, 'dtime_utc' AS column_name, NULL AS raw_text, 'null_key' AS reason
+FROM ts_ok WHERE dtime_utc IS NULL
+UNION ALL
+SELECT feed, raw_id, 'business_date', NULL, 'null_business_date' FROM ts_ok WHERE business_date IS NULL
+UNION ALL
+SELECT feed, raw_id, 'dtime_utc', dtime_utc, 'bad_timestamp' FROM ts_ok
+WHERE dtime_utc IS NOT NULL AND NOT key_ok
+UNION ALL
+SELECT feed, raw_id, 'publication_ts_utc', publication_ts_utc, 'bad_timestamp' FROM ts_ok
+WHERE publication_ts_utc IS NOT NULL AND NOT pub_ok
+UNION ALL
+SELECT feed, raw_id, 'business_date', business_date, 'bad_date' FROM ts_ok
+WHERE business_date IS NOT NULL AND NOT date_ok
+UNION ALL
+SELECT feed, raw_id, m[1], m[2], 'bad_number' FROM (SELECT feed, raw_id, unnest(measures) AS m FROM ts_ok)
+WHERE m[2] IS NOT NULL AND try_cast(trim(replace(m[2], ',', '.')) AS DECIMAL(12,3)) IS NULL
+"""
+
+FETCH_RETRY_SUMMARY = """
+WITH log AS (SELECT DISTINCT * FROM fetch_attempts),
+pages AS (
+    SELECT feed, area_code, group_code, request_date, page_no, count(*) AS attempts,
+           count(*) FILTER (WHERE http_status = 200) AS ok,
+           count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed,
+           count(*) FILTER (WHERE http_status IS NULL) AS timeouts, sum(elapsed_ms) AS ms
+    FROM log GROUP BY ALL
+)
+SELECT feed, area_code, CAST(count(*) AS BIGINT) AS pages_requested,
+       CAST(count(*) FILTER (WHERE attempts > 1) AS BIGINT) AS pages_retried,
+       CAST(count(*) FILTER (WHERE ok = 0 AND attempts >= 5) AS BIGINT) AS pages_exhausted,
+       CAST(sum(failed) AS BIGINT) AS failed_attempts, CAST(sum(timeouts) AS BIGINT) AS timeouts,
+       CAST(sum(ms) AS BIGINT) AS total_elapsed_ms
+FROM pages GROUP BY feed, area_code
+"""
+
+# Landed pages: JSON validity, value arrays and chain ends, by DuckDB's own JSON reader.
+PAGES_CTES = r"""
+WITH pages AS (
+    SELECT *, json_valid(body) AS valid_json,
+           CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.value') = 'ARRAY', false)
+                ELSE false END AS has_value,
+           CASE WHEN json_valid(body) THEN json_extract_string(body, '$.nextLink') END AS next_link
+    FROM feed_pages
+),
+records AS (
+    SELECT page_id, feed, group_code, request_date, page_no, fetched_at,
+           CAST(i AS INTEGER) AS position, json_extract(body, '$.value[' || i || ']') AS rec
+    FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.value') AS BIGINT))) AS i
+          FROM pages WHERE has_value)
+)
+"""
+
+UNNEST_FEED_PAGES = PAGES_CTES + """
+SELECT page_id, feed, group_code, request_date, page_no, position,
+       json_extract_string(rec, '$.dtime_utc') AS dtime_utc,
+       json_extract_string(rec, '$.point_code') AS point_code,
+       json_extract_string(rec, '$.business_date') AS business_date,
+       json_extract_string(rec, CASE WHEN feed = 'load' THEN '$.load_actual' ELSE '$.demand' END)
+           AS value_text
+FROM records
+"""
+
+REFETCH_PLAN = PAGES_CTES.rstrip() + """,
+usable AS (
+    SELECT feed, group_code, request_date, page_no,
+           arg_min(coalesce(trim(next_link), ''), (fetched_at, page_id)) = '' AS ends_chain
+    FROM pages WHERE has_value GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY feed, group_code, request_date ORDER BY page_no) - 1 AS idx
+    FROM usable
+),
+status AS (
+    SELECT feed, group_code, request_date,
+           min(page_no) FILTER (WHERE page_no = idx AND ends_chain) AS last_page,
+           min(idx) FILTER (WHERE page_no <> idx) AS gap, max(page_no) AS top
+    FROM ranked GROUP BY ALL
+),
+requests AS (
+    SELECT DISTINCT feed, group_code, request_date FROM feed_pages
+    UNION SELECT DISTINCT feed, group_code, request_date FROM fetch_attempts
+),
+todo AS (
+    SELECT r.feed, r.group_code, r.request_date,
+           CAST(coalesce(s.gap, s.top + 1, 0) AS INTEGER) AS first_missing_page
+    FROM requests r LEFT JOIN status s USING (feed, group_code, request_date)
+    WHERE s.last_page IS NULL
+),
+failed AS (
+    SELECT feed, group_code, request_date, page_no, count(*) AS n
+    FROM (SELECT DISTINCT * FROM fetch_attempts) WHERE http_status IS NULL OR http_status <> 200
+    GROUP BY ALL
+)
+SELECT t.feed, t.group_code, t.request_date, t.first_missing_page,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS failed_attempts
+FROM todo t LEFT JOIN failed f
+  ON t.feed = f.feed AND t.group_code = f.group_code AND t.request_date = f.request_date
+ AND t.first_missing_page = f.page_no
+"""
+
+PAGE_VALIDATION_REPORT = PAGES_CTES.rstrip() + """,
+copies AS (
+    SELECT page_id, feed, request_date,
+           row_number() OVER (PARTITION BY feed, group_code, request_date, page_no
+                              ORDER BY fetched_at, page_id) AS copy
+    FROM pages
+),
+measures AS (
+    SELECT page_id, position, feed, request_date,
+           unnest(CASE WHEN feed = 'load' THEN ['load_fcst', 'load_actual']
+                       ELSE ['demand', 'pv', 'wi', 'swm_p', 'swm_np'] END) AS field, rec
+    FROM records
+)
+SELECT page_id, NULL::INTEGER AS position, 'invalid_json' AS reason, feed, request_date
+FROM pages WHERE NOT valid_json
+UNION ALL
+SELECT page_id, NULL, 'no_value', feed, request_date FROM pages WHERE valid_json AND NOT has_value
+UNION ALL
+SELECT page_id, NULL, 'duplicate_page', feed, request_date FROM copies WHERE copy > 1
+UNION ALL
+SELECT page_id, position, 'null_key', feed, request_date FROM records
+WHERE json_extract_string(rec, '$.dtime_utc') IS NULL
+UNION ALL
+SELECT DISTINCT page_id, position, 'bad_number', feed, request_date FROM measures
+WHERE json_extract_string(rec, '$.' || field) IS NOT NULL
+  AND try_cast(trim(replace(json_extract_string(rec, '$.' || field), ',', '.')) AS DECIMAL(12,3)) IS NULL
+"""
+
+DAY_COMPLETENESS = STAGED_CTES.rstrip() + """,
+per_day AS (
+    SELECT point_code, area_code, business_date, CAST(count(*) AS BIGINT) AS actual_periods,
+           CAST(count(*) FILTER (WHERE epoch(period_end_utc) % 900 <> 0) AS BIGINT) AS off_grid_rows
+    FROM staged_load GROUP BY ALL
+),
+sundays AS (
+    SELECT p.*, a.time_zone,
+           last_day(make_date(year(business_date), 3, 1)) AS end_march,
+           last_day(make_date(year(business_date), 10, 1)) AS end_october
+    FROM per_day p LEFT JOIN grid_areas a USING (area_code)
+),
+expected AS (
+    SELECT *, CAST(CASE
+        WHEN time_zone LIKE 'Europe/%' AND business_date = end_march - CAST(dayofweek(end_march) AS INTEGER) THEN 92
+        WHEN time_zone LIKE 'Europe/%' AND business_date = end_october - CAST(dayofweek(end_october) AS INTEGER) THEN 100
+        ELSE 96 END AS INTEGER) AS expected_periods
+    FROM sundays
+)
+SELECT point_code, business_date, actual_periods, expected_periods, off_grid_rows
+FROM expected WHERE actual_periods <> expected_periods
+"""
+
+RENEWABLES_PAGE = STAGED_CTES + """
+SELECT point_code,
+       CAST(sum(pv_mw) AS DOUBLE) / nullif(count(pv_mw), 0) AS avg_pv_mw,
+       CAST(sum(wind_mw) AS DOUBLE) / nullif(count(wind_mw), 0) AS avg_wind_mw,
+       CAST(sum(renewable_generation_mw) AS DOUBLE) / nullif(count(renewable_generation_mw), 0) AS avg_renewable_mw,
+       CAST(sum(renewable_generation_mw) FILTER (WHERE actual_load_mw IS NOT NULL) AS DOUBLE)
+       / nullif(CAST(sum(actual_load_mw) FILTER (WHERE renewable_generation_mw IS NOT NULL) AS DOUBLE), 0)
+           AS renewable_share,
+       CASE WHEN isnan(corr(CAST(absolute_forecast_error_mw AS DOUBLE), CAST(renewable_generation_mw AS DOUBLE)))
+            THEN NULL
+            ELSE corr(CAST(absolute_forecast_error_mw AS DOUBLE), CAST(renewable_generation_mw AS DOUBLE)) END
+           AS correlation
+FROM mart GROUP BY point_code
+"""
+
+DATA_QUALITY_REPORT = STAGED_CTES.rstrip() + """,
+dups AS (
+    SELECT point_code, count(*) AS duplicate_keys FROM (
+        SELECT point_code, period_end_utc FROM typed_load WHERE period_end_utc IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1) GROUP BY point_code
+),
+mism AS (
+    SELECT l.point_code, count(*) FILTER (WHERE abs(l.actual_load_mw - g.demand_mw) > 0.001) AS mismatched
+    FROM staged_load l JOIN staged_gen g USING (point_code, period_end_utc) GROUP BY l.point_code
+),
+base AS (
+    SELECT point_code, min(business_date) AS min_date, max(business_date) AS max_date,
+           count(*) AS row_count,
+           count(*) FILTER (WHERE forecast_load_mw IS NULL) AS null_forecast,
+           count(*) FILTER (WHERE actual_load_mw IS NULL) AS null_actual,
+           count(*) FILTER (WHERE prev_ts IS NOT NULL AND period_end_utc - prev_ts <> INTERVAL 15 MINUTE)
+               AS irregular_steps,
+           min(actual_load_mw) AS min_demand_mw, max(actual_load_mw) AS max_demand_mw
+    FROM mart GROUP BY point_code
+)
+SELECT b.point_code, b.min_date, b.max_date, CAST(b.row_count AS BIGINT) AS row_count,
+       CAST(b.null_forecast AS BIGINT) AS null_forecast, CAST(b.null_actual AS BIGINT) AS null_actual,
+       CAST(coalesce(d.duplicate_keys, 0) AS BIGINT) AS duplicate_keys,
+       CAST(b.irregular_steps AS BIGINT) AS irregular_steps,
+       CAST(coalesce(m.mismatched, 0) AS BIGINT) AS mismatched_periods,
+       b.min_demand_mw, b.max_demand_mw
+FROM base b LEFT JOIN dups d USING (point_code) LEFT JOIN mism m USING (point_code)
+"""
+
+GENERATION_QUALITY_REPORT = STAGED_CTES.rstrip() + """,
+gen_prev AS (
+    SELECT *, lag(period_end_utc) OVER (PARTITION BY point_code ORDER BY period_end_utc) AS prev_ts
+    FROM staged_gen
+),
+dups AS (
+    SELECT point_code, count(*) AS duplicate_keys FROM (
+        SELECT point_code, period_end_utc FROM typed_gen WHERE period_end_utc IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1) GROUP BY point_code
+)
+SELECT g.point_code, min(business_date) AS min_date, max(business_date) AS max_date,
+       CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE demand_mw IS NULL) AS BIGINT) AS null_demand,
+       CAST(count(*) FILTER (WHERE pv_mw IS NULL) AS BIGINT) AS null_pv,
+       CAST(count(*) FILTER (WHERE wind_mw IS NULL) AS BIGINT) AS null_wind,
+       CAST(coalesce(any_value(d.duplicate_keys), 0) AS BIGINT) AS duplicate_keys,
+       CAST(count(*) FILTER (WHERE prev_ts IS NOT NULL AND period_end_utc - prev_ts <> INTERVAL 15 MINUTE)
+            AS BIGINT) AS irregular_steps
+FROM gen_prev g LEFT JOIN dups d USING (point_code) GROUP BY g.point_code
+"""
