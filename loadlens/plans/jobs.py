@@ -296,7 +296,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("actual_load_mw").alias("min_demand_mw"), F.max("actual_load_mw").alias("max_demand_mw"))
     dups = duplicate_periods(spark, data_dir).groupBy("point_code") \
         .agg(F.count(F.lit(1)).alias("duplicate_keys"))
-    mism = demand_mismatches(spark, data_dir).select("point_code", "mismatched_periods")
+    matched = M.matched_periods(staged, I.staged_generation(spark, data_dir, ("demand_mw",)))
+    mism = Q.demand_mismatches(matched).select("point_code", "mismatched_periods")
     out = base.join(dups, "point_code", "left").join(mism, "point_code", "left")
     return out.select("point_code", "min_date", "max_date", "row_count", "null_forecast",
                       "null_actual", F.coalesce("duplicate_keys", F.lit(0)).cast("bigint")

@@ -29,14 +29,20 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; raises when none is configured."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder under the session's warehouse location, which a
+    cluster configures as shared storage.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir (or "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        path = f"{warehouse.rstrip('/')}/_loadlens_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
