@@ -119,3 +119,15 @@ def test_results_do_not_depend_on_session_zone(spark, fixture_dir):
 def test_bias_never_exceeds_mae(spark, fixture_dir):
     for row in jobs.forecast_performance_page(spark, fixture_dir).collect():
         assert abs(row.bias_mw) <= row.mae_mw + 1e-12
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, fixture_dir):
+    base = sorted(map(tuple, jobs.analysis_mart(spark, fixture_dir).collect()))
+    measures = sorted(map(tuple, jobs.renewables_page(spark, fixture_dir).collect()))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        other = sorted(map(tuple, jobs.analysis_mart(spark, fixture_dir).collect()))
+        other_measures = sorted(map(tuple, jobs.renewables_page(spark, fixture_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert base == other and measures == other_measures
