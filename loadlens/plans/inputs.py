@@ -13,22 +13,10 @@ from loadlens.feeds import GENERATION, LOAD, FeedSpec
 from loadlens.operators import mart as M
 from loadlens.operators import staging as S
 from loadlens.operators import timeseries as TS
-from loadlens.session import checkpoint_dir
+from loadlens.session import materialized
 from loadlens.sources.tables import read_raw_feed
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Used before the previous-row lookup, which reads its input twice (the
-    in-day window and the per-day carry): without it, both branches would
-    rescan, revalidate and reshuffle the raw feeds.  It also cuts lineage, so
-    a lost executor never forces the raw shuffles to be recomputed.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def raw(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
     return read_raw_feed(spark, data_dir, spec)
 

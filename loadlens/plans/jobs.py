@@ -25,7 +25,7 @@ from loadlens.operators import timeseries as TS
 from loadlens.plans import inputs as I
 from loadlens.plans import pipeline as PL
 from loadlens.plans.warehouse import Warehouse
-from loadlens.session import new_workspace
+from loadlens.session import materialized, new_workspace
 from loadlens.sources import pages as P
 from loadlens.sources.tables import read_feed_pages, read_fetch_attempts, read_grid_areas
 
@@ -92,14 +92,14 @@ def renewable_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
+    staged = materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
     out = TS.with_gap_seconds(TS.previous_period(staged, values=("actual_load_mw",)))
     return out.select("point_code", PERIOD_KEY, "previous_period_end_utc",
                       "previous_actual_load_mw", "previous_gap_seconds")
 
 
 def demand_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
+    staged = materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
     return TS.demand_ramps(staged).select("point_code", PERIOD_KEY, "ramp_mw", "absolute_ramp_mw")
 
 
@@ -252,7 +252,7 @@ def duplicate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.materialized(I.staged_load(spark, data_dir, ()))
+    staged = materialized(I.staged_load(spark, data_dir, ()))
     return Q.period_gaps(TS.irregular_steps(TS.previous_period(staged, values=())))
 
 
@@ -281,7 +281,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     duplicate and mismatch counts come from their own aggregates and are
     joined per series.
     """
-    staged = I.materialized(
+    staged = materialized(
         I.staged_load(spark, data_dir, ("business_date", "forecast_load_mw", "actual_load_mw")))
     with_prev = TS.previous_period(staged, values=())
     irregular = F.col("previous_period_end_utc").isNotNull() & \
@@ -307,7 +307,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = I.materialized(
+    staged = materialized(
         I.staged_generation(spark, data_dir, ("business_date", "demand_mw", "pv_mw", "wind_mw")))
     with_prev = TS.previous_period(staged, values=())
     irregular = F.col("previous_period_end_utc").isNotNull() & \
@@ -475,23 +475,25 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- write jobs
 
-def _warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
-    return PL.new_warehouse(spark, new_workspace(spark, label), data_dir)
+def _warehouse(spark: SparkSession, data_dir: str, label: str, layers=("raw", "staging"),
+               feeds=None) -> Warehouse:
+    return PL.new_warehouse(spark, new_workspace(spark, label), data_dir, layers, feeds)
 
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched pages into a warehouse over the landed raw tables; the appended rows."""
-    wh = _warehouse(spark, data_dir, "ingest")
+    wh = _warehouse(spark, data_dir, "ingest", layers=("raw",))
     return PL.ingest_pages(wh, read_feed_pages(spark, data_dir)).appended_rows()
 
 
 def stage_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw load feed into a fresh staged table and return the table."""
-    return PL.stage_feed(_warehouse(spark, data_dir, "stage-load"), LOAD)
+    return PL.stage_feed(_warehouse(spark, data_dir, "stage-load", feeds=[LOAD]), LOAD)
 
 
 def stage_generation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PL.stage_feed(_warehouse(spark, data_dir, "stage-generation"), GENERATION)
+    return PL.stage_feed(_warehouse(spark, data_dir, "stage-generation", feeds=[GENERATION]),
+                         GENERATION)
 
 
 def publish_mart_view(spark: SparkSession, data_dir: str, view: str = "analysis_mart") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: SQL settings the jobs are planned for: adaptive execution (runtime
 #: coalescing, skew-join splitting, runtime broadcast only when measured
@@ -51,3 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/loadlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For inputs that a plan reads more than once: each read then scans the
+    written rows instead of recomputing the plan (its scans and shuffles).  It
+    also cuts lineage, so a lost executor never forces upstream shuffles to be
+    recomputed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
