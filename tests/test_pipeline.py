@@ -96,3 +96,24 @@ def test_export_replaces_snapshot(spark, fixture_dir, tmp_path):
     assert snap.count() == 10
     months = {r.month for r in snap.select("month").distinct().collect()}
     assert months == {date(2024, 9, 1), date(2024, 10, 1)}
+
+
+def test_incremental_staging_equals_a_full_run(spark, fixture_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), fixture_dir).create_layers()
+    PL.stage_feed(wh, LOAD, incremental=True)
+    late = spark.createDataFrame([
+        # Made-up late rows: a new period, a revision of a staged one, and a respelling.
+        (12, "CTR", "MP-1", None, None, "2024-10-27 01:15:00", "1", None, "2", "2024-10-27", None, None, None),
+        (13, "CTR", "MP-1", None, None, "2024-09-30 21:45:00", "7", None, "7", "2024-09-30", None, None, None),
+        (14, "CTR", "MP-1", None, None, "2024-10-27T01:15:00Z", "9", None, "9", "2024-10-27", None, None, None),
+    ], LOAD.raw_schema())
+    wh.append_raw(LOAD, late)
+    PL.stage_feed(wh, LOAD, incremental=True)
+    full = Warehouse(spark, str(tmp_path / "full"), fixture_dir).create_layers()
+    wh_full_raw = wh.raw(LOAD)
+    full.append_raw(LOAD, wh_full_raw.where(F.col("raw_id") > 11))
+    PL.stage_feed(full, LOAD)
+    cols = ["point_code", "period_end_utc", "actual_load_mw", "source_raw_id"]
+    assert sorted(map(tuple, wh.staged(LOAD).select(cols).collect())) == \
+        sorted(map(tuple, full.staged(LOAD).select(cols).collect()))
+    assert wh.staged(LOAD).count() == 11
