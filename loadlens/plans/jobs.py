@@ -69,6 +69,8 @@ def first_version_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods delivered more than once: versions, spellings, the kept raw id and whether
+    ignored versions differ."""
     typed = S.typed_records(S.validated(I.raw(spark, data_dir, LOAD), LOAD), LOAD,
                             keep_key_text=True)
     return Q.revised_periods(typed)
@@ -82,16 +84,20 @@ def analysis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed (actual - forecast) and absolute forecast error of every staged load period."""
     return I.with_errors(spark, data_dir).select(
         "point_code", PERIOD_KEY, "forecast_error_mw", "absolute_forecast_error_mw")
 
 
 def renewable_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar plus wind output of every staged generation period; NULL if either is NULL."""
     gen = I.staged_generation(spark, data_dir, ("pv_mw", "wind_mw"))
     return M.with_renewable_generation(gen).select("point_code", PERIOD_KEY, "renewable_generation_mw")
 
 
 def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged load period with its series' previous period (any distance), that period's
+    actual demand and the gap in seconds."""
     staged = materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
     out = TS.with_gap_seconds(TS.previous_period(staged, values=("actual_load_mw",)))
     return out.select("point_code", PERIOD_KEY, "previous_period_end_utc",
@@ -99,6 +105,8 @@ def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute change in actual demand per staged load period; NULL unless the previous row is
+    exactly one step earlier."""
     staged = materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
     return TS.demand_ramps(staged).select("point_code", PERIOD_KEY, "ramp_mw", "absolute_ramp_mw")
 
@@ -111,20 +119,27 @@ def mart_date_slice(spark: SparkSession, data_dir: str, start="2025-03-01",
 
 
 def renewables_vs_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-period renewable output and forecast error pairs, the data behind the
+    renewables-versus-error scatter plot."""
     return M.renewables_vs_error(I.mart_without_ramps(spark, data_dir))
 
 
 def extreme_periods(spark: SparkSession, data_dir: str, min_abs_ramp=500,
                     min_abs_error=500) -> DataFrame:
+    """Periods where a ramp and a forecast error are both at least the given sizes (MW,
+    inclusive)."""
     return M.extreme_periods(I.load_periods(spark, data_dir), min_abs_ramp, min_abs_error)
 
 
 def matched_demand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' actual demand for periods present in both staged tables, with their
+    difference."""
     return M.matched_periods(I.staged_load(spark, data_dir, ("actual_load_mw",)),
                              I.staged_generation(spark, data_dir, ("demand_mw",)))
 
 
 def mart_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analysis-table row related to a business calendar: its business year and month."""
     cal = M.calendar(spark, CALENDAR_START, CALENDAR_END)
     mart = I.staged_load(spark, data_dir, ("business_date",))
     return M.join_calendar(mart, cal).select("point_code", PERIOD_KEY, "business_date",
@@ -134,46 +149,57 @@ def mart_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast accuracy
 
 def average_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual demand of each series (exact decimal sum over non-NULL values / their count)."""
     return A.measure(I.staged_load(spark, data_dir, ("actual_load_mw",)), A.avg_demand_cols())
 
 
 def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest actual demand of each series."""
     return A.measure(I.staged_load(spark, data_dir, ("actual_load_mw",)), A.peak_demand_cols())
 
 
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute forecast error of each series, and how many periods it averages."""
     return A.measure(I.with_errors(spark, data_dir), A.mae_cols())
 
 
 def mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute percentage error of each series as a fraction; periods with zero actual
+    demand are skipped."""
     return A.measure(I.with_errors(spark, data_dir), [A.mape_col().alias("mape")])
 
 
 def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed forecast error of each series; negative means the forecast was too high."""
     return A.measure(I.with_errors(spark, data_dir), A.bias_cols())
 
 
 def forecast_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and shares of over-, under- and exactly forecast periods of each series."""
     errs = I.with_errors(spark, data_dir).where(F.col("forecast_error_mw").isNotNull())
     return A.measure(errs, A.direction_cols())
 
 
 def actual_vs_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual and mean forecast demand per series and business day (report line chart)."""
     return A.over_time(I.staged_load(spark, data_dir, MART_COLS_LOAD),
                        [A.mean_mw("actual_load_mw").alias("avg_actual_mw"),
                         A.mean_mw("forecast_load_mw").alias("avg_forecast_mw")], grain="day")
 
 
 def error_over_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed forecast error per series and business day."""
     return A.over_time(I.with_errors(spark, data_dir), A.bias_cols(), grain="day")
 
 
 def monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and bias per series and business month."""
     return A.over_time(I.with_errors(spark, data_dir),
                        [A.mae_cols()[0], *A.bias_cols()], grain="month")
 
 
 def worst_months(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The n business months with the highest MAE of each series, with their bias."""
     monthly = monthly_accuracy(spark, data_dir)
     return M.top_n_per_series(monthly, "mae_mw", n, ts="month").select(
         "point_code", "rank", "month", "mae_mw", "bias_mw")
@@ -182,55 +208,70 @@ def worst_months(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- renewables
 
 def average_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean solar, wind and combined renewable output of each series, each over its own non-NULL
+    rows."""
     return A.measure(I.mart_without_ramps(spark, data_dir), A.generation_cols())
 
 
 def renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewable output as a fraction of actual demand per series (ratio of sums over complete
+    periods)."""
     return A.measure(I.mart_without_ramps(spark, data_dir),
                      [A.renewable_share_col().alias("renewable_share")])
 
 
 def generation_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean solar and mean wind output per series and business day."""
     return A.over_time(I.mart_without_ramps(spark, data_dir), A.generation_cols()[:2], grain="day")
 
 
 def share_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewable share of demand per series and business day."""
     return A.over_time(I.mart_without_ramps(spark, data_dir),
                        [A.renewable_share_col().alias("renewable_share")], grain="day")
 
 
 def renewable_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of renewable output with absolute forecast error per series; NULL
+    when undefined."""
     return A.measure(I.mart_without_ramps(spark, data_dir), A.correlation_cols())
 
 
 # ---------------------------------------------------------------- peaks and ramps
 
 def ramp_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest upward, downward and absolute 15-minute ramp of each series."""
     return A.measure(demand_ramps(spark, data_dir), A.ramp_extreme_cols())
 
 
 def peak_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak actual demand per series and business day."""
     return A.over_time(I.staged_load(spark, data_dir, ("actual_load_mw", "business_date")),
                        A.peak_demand_cols(), grain="day")
 
 
 def monthly_max_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest ramps up, down and absolute per series and business month."""
     return A.over_time(I.load_periods(spark, data_dir), A.ramp_extreme_cols(), grain="month")
 
 
 def top_ramps(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n periods with the largest absolute ramps of each series, earlier periods winning
+    ties."""
     return M.top_n_per_series(I.load_periods(spark, data_dir), "absolute_ramp_mw", n).select(
         "point_code", "rank", PERIOD_KEY, "business_date", "ramp_mw", "absolute_ramp_mw",
         "forecast_error_mw")
 
 
 def top_errors(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n periods with the largest absolute forecast errors of each series."""
     return M.top_n_per_series(I.with_errors(spark, data_dir), "absolute_forecast_error_mw", n) \
         .select("point_code", "rank", PERIOD_KEY, "business_date", "forecast_load_mw",
                 "actual_load_mw", "forecast_error_mw")
 
 
 def top_peaks(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The n periods with the highest actual demand of each series."""
     return M.top_n_per_series(I.staged_load(spark, data_dir, ("actual_load_mw", "business_date")),
                               "actual_load_mw", n) \
         .select("point_code", "rank", PERIOD_KEY, "business_date", "actual_load_mw")
@@ -239,36 +280,46 @@ def top_peaks(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
 # ---------------------------------------------------------------- quality checks
 
 def coverage_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last business date and row count of each series' staged load rows."""
     return Q.coverage(I.staged_load(spark, data_dir, ("business_date",)))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged load periods with a missing forecast and with a missing actual, per series."""
     return Q.null_counts(I.staged_load(spark, data_dir, ("forecast_load_mw", "actual_load_mw")),
                          {"null_forecast": "forecast_load_mw", "null_actual": "actual_load_mw"})
 
 
 def duplicate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series periods delivered more than once among typed load rows (instants compared, not
+    spellings)."""
     return Q.duplicate_periods(I.typed(spark, data_dir, LOAD))
 
 
 def period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged load periods whose previous period in the series is not exactly 15 minutes earlier."""
     staged = materialized(I.staged_load(spark, data_dir, ()))
     return Q.period_gaps(TS.irregular_steps(TS.previous_period(staged, values=())))
 
 
 def demand_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched periods per series, and those where the feeds' demand differs by more than 0.001
+    MW."""
     return Q.demand_mismatches(matched_demand_pairs(spark, data_dir))
 
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum actual and forecast demand of each series."""
     return Q.value_ranges(I.staged_load(spark, data_dir, ("forecast_load_mw", "actual_load_mw")))
 
 
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-hour grid periods missing between each series' first and last staged period."""
     return Q.missing_periods(I.staged_load(spark, data_dir, ()))
 
 
 def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business days whose staged period count differs from what the area's local clock allows."""
     staged = I.staged_load(spark, data_dir, ("area_code", "business_date"))
     return Q.day_completeness(staged, read_grid_areas(spark, data_dir))
 
@@ -307,6 +358,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quality row per series of the generation feed: coverage, missing measures,
+    duplicates and irregular steps."""
     staged = materialized(
         I.staged_generation(spark, data_dir, ("business_date", "demand_mw", "pv_mw", "wind_mw")))
     with_prev = TS.previous_period(staged, values=())
@@ -332,6 +385,8 @@ def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_performance_page(spark: SparkSession, data_dir: str, start=None,
                               end=None) -> DataFrame:
+    """KPI row per series for the forecast-performance page, optionally over a business-date
+    range."""
     rows = M.slice_dates(I.with_errors(spark, data_dir), start, end)
     direction = A.direction_cols()
     return A.measure(rows, [*A.avg_demand_cols(), *A.peak_demand_cols(), A.mae_cols()[0],
@@ -339,6 +394,7 @@ def forecast_performance_page(spark: SparkSession, data_dir: str, start=None,
 
 
 def renewables_page(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """KPI row per series for the renewables page, optionally over a business-date range."""
     rows = M.slice_dates(I.mart_without_ramps(spark, data_dir), start, end)
     return A.measure(rows, [*A.generation_cols(), A.renewable_share_col().alias("renewable_share"),
                             A.correlation_cols()[1]])
@@ -360,6 +416,8 @@ def peaks_ramps_page(spark: SparkSession, data_dir: str, start=None, end=None) -
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand, forecast, bias, renewables, share and peak per series for the over-time
+    charts."""
     return A.over_time(I.mart_without_ramps(spark, data_dir), [
         A.mean_mw("actual_load_mw").alias("avg_actual_mw"),
         A.mean_mw("forecast_load_mw").alias("avg_forecast_mw"),
@@ -370,6 +428,7 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- areas
 
 def area_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual, forecast and error summed over every series of an area for each period."""
     rows = I.with_errors(spark, data_dir)
     both = F.col("actual_load_mw").isNotNull() & F.col("forecast_load_mw").isNotNull()
     return rows.groupBy("area_code", PERIOD_KEY).agg(
@@ -380,6 +439,7 @@ def area_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy pooled over all series and periods of each area."""
     rows = I.with_errors(spark, data_dir)
     agg = rows.groupBy("area_code").agg(
         F.count_distinct("point_code").alias("series"), F.count(F.lit(1)).alias("periods"),
@@ -390,6 +450,7 @@ def area_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and bias per area and business month, pooled over the area's series."""
     rows = I.with_errors(spark, data_dir)
     return rows.groupBy("area_code", month_start("business_date").alias("month")).agg(
         F.count(F.lit(1)).alias("periods"), A.mae_cols()[0], *A.bias_cols())
@@ -417,10 +478,13 @@ def rejected_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load-feed records of usable landed pages as the raw table's text fields, with page and
+    position."""
     return P.feed_records(P.unnest_pages(_parsed_pages(spark, data_dir)), LOAD)
 
 
 def raw_generation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation-feed records of usable landed pages as the raw table's text fields."""
     return P.feed_records(P.unnest_pages(_parsed_pages(spark, data_dir)), GENERATION)
 
 
@@ -466,10 +530,13 @@ def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages requested, retried and exhausted, failed attempts, timeouts and time spent per feed
+    and area."""
     return FL.retry_summary(read_fetch_attempts(spark, data_dir))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incomplete page requests, the first page to fetch again, and its failed attempts so far."""
     return FL.refetch_plan(_parsed_pages(spark, data_dir), read_fetch_attempts(spark, data_dir))
 
 
@@ -492,6 +559,7 @@ def stage_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_generation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw generation feed into a fresh staged table and return the table."""
     return PL.stage_feed(_warehouse(spark, data_dir, "stage-generation", feeds=[GENERATION]),
                          GENERATION)
 
