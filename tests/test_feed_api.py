@@ -48,6 +48,7 @@ def test_start_after_end_reads_nothing(spark, tmp_path):
     assert read_feed(spark, "load", "2024-10-29", "2024-10-28", _template(tmp_path)).count() == 0
 
 
+# Made-up broken bodies: truncated JSON, an error object without records, and no file.
 @pytest.mark.parametrize("body", ["{\"value\": [", "{\"error\": \"throttled\"}", None])
 def test_unusable_or_missing_pages_fail(spark, tmp_path, body):
     if body is not None:

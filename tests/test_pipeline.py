@@ -56,6 +56,7 @@ def test_ingest_pages_lands_complete_chains_once(spark, fixture_dir, tmp_path):
             ("2024-10-28 00:00:00", "1"), ("2024-09-30 21:45:00", "2")), "nextLink": "u2"})),
         _page(2, "load", "2024-10-28", 1, json.dumps({"value": _records(
             ("2024-10-28 00:15:00", "3"), ("2024-10-28 00:00:00", "4")), "nextLink": None})),
+        # A made-up truncated page body.
         _page(3, "load", "2024-10-29", 0, '{"value": [{"dtime_utc": "2024-10-29 00:00:00"'),
         _page(4, "load", "2024-10-30", 0, json.dumps({"value": _records(
             ("2024-10-30 00:00:00", "5")), "nextLink": "u9"})),
