@@ -1,4 +1,4 @@
-"""Forecast errors and ramps maintained incrementally as load rows stream in.
+"""Forecast errors, ramps and irregular steps maintained incrementally as load rows stream in.
 
 A late period changes only its own ramp and the ramp of the next period of
 its series, and that next period is at most one step (15 minutes) later.  So
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadlens.feeds import LOAD, PERIOD_KEY, SERIES
-from loadlens.functions.timebucket import step_interval
+from loadlens.functions.timebucket import elapsed_seconds, step_interval
 from loadlens.operators import mart as M
 from loadlens.operators import staging as S
 from loadlens.plans.warehouse import Warehouse
@@ -36,7 +36,9 @@ RAMP_SCHEMA = T.StructType([
     T.StructField("point_code", T.StringType()), T.StructField(PERIOD_KEY, T.TimestampNTZType()),
     T.StructField("actual_load_mw", T.DecimalType(12, 3)),
     T.StructField("forecast_error_mw", T.DecimalType(13, 3)),
-    T.StructField("ramp_mw", T.DecimalType(13, 3)), T.StructField("version", T.LongType())])
+    T.StructField("ramp_mw", T.DecimalType(13, 3)),
+    T.StructField("previous_period_end_utc", T.TimestampNTZType()),
+    T.StructField("version", T.LongType())])
 
 DAY_END_SCHEMA = T.StructType([
     T.StructField("point_code", T.StringType()), T.StructField(_DAY, T.DateType()),
@@ -69,6 +71,19 @@ def read_ramps(wh: Warehouse) -> DataFrame:
                   [*SERIES, PERIOD_KEY])
 
 
+def read_gaps(wh: Warehouse) -> DataFrame:
+    """Current irregular steps: periods whose previous period is not exactly one step earlier.
+
+    A gap closed by a late row disappears (its period's latest version points
+    at the late row), and a late row that splits a step brings its own rows.
+    """
+    rows = read_ramps(wh).where(F.col("previous_period_end_utc").isNotNull() & (
+        (F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != step_interval()))
+    return rows.select(*SERIES, PERIOD_KEY, "previous_period_end_utc",
+                       elapsed_seconds(PERIOD_KEY, "previous_period_end_utc")
+                       .alias("period_gap_seconds"))
+
+
 def update_ramps(wh: Warehouse, batch_keys: DataFrame, version: int) -> None:
     """Recompute the buckets touched by ``batch_keys`` (series, period) and append them."""
     spark = wh.spark
@@ -112,6 +127,7 @@ def update_ramps(wh: Warehouse, batch_keys: DataFrame, version: int) -> None:
                   F.col("actual_load_mw") - F.col("_prev.a"))
     result = M.with_forecast_error(out).select(
         *SERIES, PERIOD_KEY, "actual_load_mw", "forecast_error_mw", ramp.alias("ramp_mw"),
+        F.col("_prev.ts").alias("previous_period_end_utc"),
         F.lit(int(version)).cast("bigint").alias("version"))
     result.write.mode("append").parquet(_ramps_path(wh))
     bucket_ends.withColumn("version", F.lit(int(version)).cast("bigint")) \
