@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadlens.feeds import GENERATION, LOAD
+from loadlens.sources.tables import FEED_PAGES_SCHEMA, FETCH_ATTEMPTS_SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +77,10 @@ def write_feeds(spark, folder, load_records=LOAD_RECORDS, generation_records=GEN
         .write.mode("overwrite").parquet(f"{folder}/load_feed.parquet")
     spark.createDataFrame(_raw_rows(GENERATION, generation_records), GENERATION.raw_schema()) \
         .write.mode("overwrite").parquet(f"{folder}/generation_feed.parquet")
+    spark.createDataFrame([], FEED_PAGES_SCHEMA).write.mode("overwrite") \
+        .parquet(f"{folder}/feed_pages.parquet")
+    spark.createDataFrame([], FETCH_ATTEMPTS_SCHEMA).write.mode("overwrite") \
+        .parquet(f"{folder}/fetch_attempts.parquet")
     spark.createDataFrame([("CTR", "Central", "Europe/Warsaw", 15, None)],
                           "area_code string, area_name string, time_zone string, "
                           "step_minutes int, parent_area string") \
