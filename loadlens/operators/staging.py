@@ -78,6 +78,18 @@ def any_violation(spec: FeedSpec) -> Column:
     return cond
 
 
+def has_violations(*batches: tuple[DataFrame, FeedSpec]) -> bool:
+    """Whether any of the (raw rows, feed) batches breaks a staging constraint.
+
+    One parallel aggregate over all batches; one boolean goes to the driver.
+    """
+    flags = [raw.select(any_violation(spec).alias("_bad")) for raw, spec in batches]
+    union = flags[0]
+    for f in flags[1:]:
+        union = union.unionByName(f)
+    return bool(union.agg(F.max("_bad").alias("bad")).first()["bad"])
+
+
 def constraint_violations(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """One row per (raw row, column, reason) that would reject a staging batch."""
     found = F.filter(
