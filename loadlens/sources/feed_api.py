@@ -1,8 +1,10 @@
 """The paginated JSON feed as a Spark data source, fetched on the executors.
 
-One input partition per business day: a partition requests the day's first
-page, follows ``nextLink`` until it is missing or empty, and yields the
-records in page and position order.  Each page gets ``attempts`` tries with a
+One input partition per business day, or per (balancing group, business
+day) when ``groups`` is given: a partition requests its first page, follows
+``nextLink`` until it is missing or empty, and yields the records in page and
+position order.  Groups split a day's requests over many tasks, so the fetch
+scales with the number of groups, not with one task per day.  Each page gets ``attempts`` tries with a
 ``timeout_s`` limit and a fixed ``wait_s`` pause; every failed request is
 retried, and the last failure fails the task (and so the job).  A body that
 is not JSON or has no ``value`` key fails at once: retrying cannot fix it.
@@ -17,8 +19,9 @@ Usage::
          .option("start", "2024-06-14").option("end", "2024-06-30")
          .option("url_template", URL).load()
 
-``url_template`` holds ``{day}`` for the business date; the default asks the
-feed's endpoint for one day with pages of ``page_size`` records.
+``url_template`` holds ``{day}`` for the business date (and ``{group}`` when
+``groups``, a comma-separated list, is given); the default asks the feed's
+endpoint for one day with pages of ``page_size`` records.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from loadlens.feeds import feed
 
-RECORD_COLUMNS = ("request_date", "page_no", "position", "area_code", "point_code")
+RECORD_COLUMNS = ("group_code", "request_date", "page_no", "position", "area_code", "point_code")
 
 
 def default_url_template(base_url: str, page_size: int = 200) -> str:
@@ -75,9 +78,10 @@ def _text(v):
 
 
 class DayPartition(InputPartition):
-    def __init__(self, day: str):
-        super().__init__(day)
+    def __init__(self, day: str, group: str | None = None):
+        super().__init__((group, day))
         self.day = day
+        self.group = group
 
 
 class FeedReader(DataSourceReader):
@@ -87,13 +91,17 @@ class FeedReader(DataSourceReader):
         self.fields = [f.name for f in schema.fields][len(RECORD_COLUMNS):]
 
     def partitions(self):
-        return [DayPartition(d) for d in business_days(self.options["start"], self.options["end"])]
+        days = business_days(self.options["start"], self.options["end"])
+        groups = [g.strip() for g in self.options.get("groups", "").split(",") if g.strip()]
+        if not groups:
+            return [DayPartition(d) for d in days]
+        return [DayPartition(d, g) for g in groups for d in days]
 
     def read(self, partition):
         if partition is None:  # an empty day range plans no partitions
             return
         opts = self.options
-        url = opts["url_template"].format(day=partition.day)
+        url = opts["url_template"].format(day=partition.day, group=partition.group or "")
         attempts = int(opts.get("attempts", 5))
         timeout_s = float(opts.get("timeout_s", 30))
         wait_s = float(opts.get("wait_s", 5))
@@ -103,7 +111,7 @@ class FeedReader(DataSourceReader):
             page = fetch_page(url, attempts, timeout_s, wait_s)
             for position, rec in enumerate(page.get("value") or []):
                 rec = rec if isinstance(rec, dict) else {}
-                yield (day, page_no, position, _text(rec.get("area_code")),
+                yield (partition.group, day, page_no, position, _text(rec.get("area_code")),
                        _text(rec.get("point_code")), *[_text(rec.get(f)) for f in self.fields])
             url = page.get("nextLink")
             page_no += 1
@@ -118,8 +126,8 @@ class FeedDataSource(DataSource):
 
     def schema(self):
         spec = feed(self.options.get("feed", "load"))
-        cols = ["request_date date", "page_no int", "position int", "area_code string",
-                "point_code string"] + [f"{f} string" for f in spec.fields]
+        cols = ["group_code string", "request_date date", "page_no int", "position int",
+                "area_code string", "point_code string"] + [f"{f} string" for f in spec.fields]
         return ", ".join(cols)
 
     def reader(self, schema):
@@ -131,10 +139,11 @@ def register(spark: SparkSession) -> None:
 
 
 def read_feed(spark: SparkSession, feed_name: str, start: str, end: str, url_template: str,
-              attempts: int = 5, wait_s: float = 5.0, timeout_s: float = 30.0):
-    """The feed's records for the business days start..end (both included)."""
+              attempts: int = 5, wait_s: float = 5.0, timeout_s: float = 30.0, groups=()):
+    """The feed's records for the business days start..end (both included), per group
+    when ``groups`` are given."""
     register(spark)
     return (spark.read.format("loadlens_feed").option("feed", feed_name)
             .option("start", start).option("end", end).option("url_template", url_template)
             .option("attempts", attempts).option("wait_s", wait_s).option("timeout_s", timeout_s)
-            .load())
+            .option("groups", ",".join(groups)).load())

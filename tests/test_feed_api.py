@@ -76,3 +76,15 @@ def test_backfill_twice_adds_nothing(spark, fixture_dir, tmp_path):
 def test_default_url_asks_for_one_day():
     url = default_url_template("https://feeds.example/api/load").format(day="2024-06-14")
     assert url.endswith("?$filter=business_date%20eq%20%272024-06-14%27&$first=200")
+
+
+def test_groups_split_days_into_partitions(spark, tmp_path):
+    for group in ("BG-1", "BG-2"):
+        folder = tmp_path / group
+        folder.mkdir()
+        _serve(folder, "2024-10-28", [{"value": [_rec("2024-10-28 00:00:00", group[-1])]}])
+    template = f"file://{tmp_path}/{{group}}/load-{{day}}-0.json"
+    df = read_feed(spark, "load", "2024-10-28", "2024-10-28", template, wait_s=0,
+                   groups=("BG-1", "BG-2"))
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted((r.group_code, r.load_actual) for r in df.collect()) == [("BG-1", "1"), ("BG-2", "2")]
