@@ -702,3 +702,69 @@ SELECT g.point_code, min(business_date) AS min_date, max(business_date) AS max_d
             AS BIGINT) AS irregular_steps
 FROM gen_prev g LEFT JOIN dups d USING (point_code) GROUP BY g.point_code
 """
+
+RAW_LOAD_RECORDS = PAGES_CTES + """
+SELECT page_id, position,
+       json_extract_string(rec, '$.area_code') AS area_code,
+       json_extract_string(rec, '$.point_code') AS point_code,
+       json_extract_string(rec, '$.dtime') AS dtime,
+       json_extract_string(rec, '$.period') AS period,
+       json_extract_string(rec, '$.dtime_utc') AS dtime_utc,
+       json_extract_string(rec, '$.load_fcst') AS load_fcst,
+       json_extract_string(rec, '$.period_utc') AS period_utc,
+       json_extract_string(rec, '$.load_actual') AS load_actual,
+       json_extract_string(rec, '$.business_date') AS business_date,
+       json_extract_string(rec, '$.publication_ts') AS publication_ts,
+       json_extract_string(rec, '$.publication_ts_utc') AS publication_ts_utc
+FROM records WHERE feed = 'load'
+"""
+
+RAW_GENERATION_RECORDS = PAGES_CTES + """
+SELECT page_id, position,
+       json_extract_string(rec, '$.area_code') AS area_code,
+       json_extract_string(rec, '$.point_code') AS point_code,
+       json_extract_string(rec, '$.dtime') AS dtime,
+       json_extract_string(rec, '$.dtime_utc') AS dtime_utc,
+       json_extract_string(rec, '$.business_date') AS business_date,
+       json_extract_string(rec, '$.demand') AS demand,
+       json_extract_string(rec, '$.pv') AS pv,
+       json_extract_string(rec, '$.wi') AS wi,
+       json_extract_string(rec, '$.swm_p') AS swm_p,
+       json_extract_string(rec, '$.swm_np') AS swm_np,
+       json_extract_string(rec, '$.publication_ts_utc') AS publication_ts_utc
+FROM records WHERE feed = 'generation'
+"""
+
+# New load records in arrival order: first per (series, key text) in the batch, not in the table.
+NEW_LOAD_RECORDS_CTES = PAGES_CTES.rstrip() + """,
+batch AS (
+    SELECT page_id, position, request_date, page_no,
+           json_extract_string(rec, '$.point_code') AS point_code,
+           json_extract_string(rec, '$.dtime_utc') AS dtime_utc
+    FROM records WHERE feed = 'load'
+),
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY point_code, dtime_utc,
+                                     CASE WHEN dtime_utc IS NULL THEN page_id END,
+                                     CASE WHEN dtime_utc IS NULL THEN position END
+                                     ORDER BY request_date, page_no, position, page_id) AS rn
+        FROM batch) WHERE rn = 1
+),
+fresh AS (
+    SELECT f.*, row_number() OVER (ORDER BY request_date, page_no, position, page_id) AS arrival
+    FROM firsts f
+    WHERE NOT EXISTS (SELECT 1 FROM load_feed l
+                      WHERE l.point_code = f.point_code AND l.dtime_utc = f.dtime_utc)
+)
+"""
+
+NEW_RAW_RECORDS = NEW_LOAD_RECORDS_CTES + """
+SELECT page_id, position, point_code, dtime_utc, CAST(arrival AS BIGINT) AS arrival FROM fresh
+"""
+
+ASSIGN_RAW_IDS = NEW_LOAD_RECORDS_CTES + """
+SELECT page_id, position,
+       CAST((SELECT coalesce(max(raw_id), 0) FROM load_feed) + arrival AS BIGINT) AS raw_id
+FROM fresh
+"""
