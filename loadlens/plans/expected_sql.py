@@ -768,3 +768,9 @@ SELECT page_id, position,
        CAST((SELECT coalesce(max(raw_id), 0) FROM load_feed) + arrival AS BIGINT) AS raw_id
 FROM fresh
 """
+
+REJECTED_FEED_PAGES = PAGES_CTES + """
+SELECT page_id, feed, group_code, request_date, page_no,
+       CASE WHEN NOT valid_json THEN 'invalid_json' ELSE 'no_value' END AS reason
+FROM pages WHERE NOT has_value
+"""
