@@ -774,3 +774,58 @@ SELECT page_id, feed, group_code, request_date, page_no,
        CASE WHEN NOT valid_json THEN 'invalid_json' ELSE 'no_value' END AS reason
 FROM pages WHERE NOT has_value
 """
+
+INGEST_FEED_PAGES = PAGES_CTES.rstrip() + """,
+usable AS (
+    SELECT feed, group_code, request_date, page_no,
+           arg_min(page_id, (fetched_at, page_id)) AS first_page_id,
+           arg_min(coalesce(trim(next_link), ''), (fetched_at, page_id)) = '' AS ends_chain
+    FROM pages WHERE has_value GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY feed, group_code, request_date ORDER BY page_no) - 1 AS idx
+    FROM usable
+),
+complete AS (
+    SELECT feed, group_code, request_date,
+           min(page_no) FILTER (WHERE page_no = idx AND ends_chain) AS last_page
+    FROM ranked GROUP BY ALL HAVING last_page IS NOT NULL
+),
+chain_pages AS (
+    SELECT u.first_page_id AS page_id FROM usable u JOIN complete c USING (feed, group_code, request_date)
+    WHERE u.page_no <= c.last_page
+),
+batch AS (
+    SELECT r.feed, r.page_id, r.position, r.request_date, r.page_no,
+           json_extract_string(r.rec, '$.point_code') AS point_code,
+           json_extract_string(r.rec, '$.dtime_utc') AS dtime_utc
+    FROM records r JOIN chain_pages USING (page_id)
+),
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY feed, point_code, dtime_utc,
+                                     CASE WHEN dtime_utc IS NULL THEN page_id END,
+                                     CASE WHEN dtime_utc IS NULL THEN position END
+                                     ORDER BY request_date, page_no, position, page_id) AS rn
+        FROM batch) WHERE rn = 1
+),
+held AS (
+    SELECT 'load' AS feed, point_code, dtime_utc FROM load_feed
+    UNION ALL SELECT 'generation', point_code, dtime_utc FROM generation_feed
+),
+fresh AS (
+    SELECT f.*, row_number() OVER (PARTITION BY f.feed
+                                   ORDER BY request_date, page_no, position, page_id) AS arrival
+    FROM firsts f
+    WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.feed = f.feed AND h.point_code = f.point_code
+                                             AND h.dtime_utc = f.dtime_utc)
+),
+tops AS (
+    SELECT 'load' AS feed, coalesce(max(raw_id), 0) AS top FROM load_feed
+    UNION ALL SELECT 'generation', coalesce(max(raw_id), 0) FROM generation_feed
+)
+SELECT f.feed, CAST(t.top + f.arrival AS BIGINT) AS raw_id, f.point_code, f.dtime_utc
+FROM fresh f JOIN tops t USING (feed)
+"""
+
+STREAMING_RAW_INGEST = "SELECT feed, point_code, dtime_utc FROM (" + INGEST_FEED_PAGES + ")"
