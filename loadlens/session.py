@@ -28,6 +28,14 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None on a Spark Connect session (which has none)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the session.
 
@@ -35,7 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     otherwise a folder under the session's warehouse location, which a
     cluster configures as shared storage.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    path = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if not warehouse:
@@ -43,8 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "no shared folder configured: set spark.checkpoint.dir (or "
                 "SparkContext.setCheckpointDir) to a folder every executor can reach")
         path = f"{warehouse.rstrip('/')}/_loadlens_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
