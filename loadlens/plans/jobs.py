@@ -328,12 +328,19 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series: coverage, missing values, duplicates, irregular steps,
     feed disagreement and value ranges.
 
-    The per-row checks share one pass over the windowed staged rows; the
-    duplicate and mismatch counts come from their own aggregates and are
-    joined per series.
+    One aggregate per (series, period) over the validated raw rows yields both
+    the first version and the number of copies, so the raw feed is scanned and
+    shuffled once for staging and duplicate counting alike.
     """
-    staged = materialized(
-        I.staged_load(spark, data_dir, ("business_date", "forecast_load_mw", "actual_load_mw")))
+    typed = I.typed(spark, data_dir, LOAD).select(
+        "point_code", PERIOD_KEY, "source_raw_id", "business_date", "forecast_load_mw",
+        "actual_load_mw")
+    per_key = materialized(typed.where(F.col(PERIOD_KEY).isNotNull())
+                           .groupBy("point_code", PERIOD_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min_by(F.struct("business_date", "forecast_load_mw", "actual_load_mw"),
+                 F.col("source_raw_id")).alias("_w")))
+    staged = per_key.select("point_code", PERIOD_KEY, "_w.*")
     with_prev = TS.previous_period(staged, values=())
     irregular = F.col("previous_period_end_utc").isNotNull() & \
         ((F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != F.make_dt_interval(
@@ -345,8 +352,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("actual_load_mw").isNull()).alias("null_actual"),
         F.count_if(irregular).alias("irregular_steps"),
         F.min("actual_load_mw").alias("min_demand_mw"), F.max("actual_load_mw").alias("max_demand_mw"))
-    dups = duplicate_periods(spark, data_dir).groupBy("point_code") \
-        .agg(F.count(F.lit(1)).alias("duplicate_keys"))
+    dups = per_key.groupBy("point_code").agg(F.count_if(F.col("_copies") > 1).alias("duplicate_keys"))
     matched = M.matched_periods(staged, I.staged_generation(spark, data_dir, ("demand_mw",)))
     mism = Q.demand_mismatches(matched).select("point_code", "mismatched_periods")
     out = base.join(dups, "point_code", "left").join(mism, "point_code", "left")
