@@ -365,9 +365,15 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality row per series of the generation feed: coverage, missing measures,
-    duplicates and irregular steps."""
-    staged = materialized(
-        I.staged_generation(spark, data_dir, ("business_date", "demand_mw", "pv_mw", "wind_mw")))
+    duplicates and irregular steps (staging and copy counts from one aggregate)."""
+    typed = I.typed(spark, data_dir, GENERATION).select(
+        "point_code", PERIOD_KEY, "source_raw_id", "business_date", "demand_mw", "pv_mw", "wind_mw")
+    per_key = materialized(typed.where(F.col(PERIOD_KEY).isNotNull())
+                           .groupBy("point_code", PERIOD_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min_by(F.struct("business_date", "demand_mw", "pv_mw", "wind_mw"),
+                 F.col("source_raw_id")).alias("_w")))
+    staged = per_key.select("point_code", PERIOD_KEY, "_w.*")
     with_prev = TS.previous_period(staged, values=())
     irregular = F.col("previous_period_end_utc").isNotNull() & \
         ((F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != F.make_dt_interval(
@@ -379,8 +385,7 @@ def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("pv_mw").isNull()).alias("null_pv"),
         F.count_if(F.col("wind_mw").isNull()).alias("null_wind"),
         F.count_if(irregular).alias("irregular_steps"))
-    dups = Q.duplicate_periods(I.typed(spark, data_dir, GENERATION)).groupBy("point_code") \
-        .agg(F.count(F.lit(1)).alias("duplicate_keys"))
+    dups = per_key.groupBy("point_code").agg(F.count_if(F.col("_copies") > 1).alias("duplicate_keys"))
     out = base.join(dups, "point_code", "left")
     return out.select("point_code", "min_date", "max_date", "row_count", "null_demand", "null_pv",
                       "null_wind", F.coalesce("duplicate_keys", F.lit(0)).cast("bigint")
