@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import (decontamination, language_id, line_dedup, mixing, repeated_bytes, simhash,
-                          url_filter)
+from loadlens.llm import (
+    class_model, decontamination, embedding_links, language_id, line_dedup, mixing, near_passages, repeated_bytes,
+    simhash, url_filter)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,20 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_bytes.remove_repeated_bytes(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates and group of every embedding."""
+    return embedding_links.linked_embeddings(_table(spark, folder, "embeddings"), min_cosine=0.9)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a class-based model; a fifth of the documents is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(5) != 1).alias("train"))
+    return class_model.score_texts(docs).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that near-duplicate a passage of an earlier document."""
+    return near_passages.repeated_passages(_table(spark, folder, "documents"))

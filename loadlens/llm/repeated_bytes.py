@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.llm.repeats import passes, repeated_hashes
 from loadlens.llm.storage import written
 from loadlens.llm.text_arrays import SpanHashes, text_slices, window_minima
 
@@ -61,17 +62,26 @@ class RunLengthIndex:
         key = np.zeros(n, np.int64)
         for j in range(width):
             key = (key << 9) | padded[j:j + n]
-        ranks = []
+        # a rank is the number of smaller prefixes, so sorting a group of equal ones leaves the other ranks alone
+        rank, tied, ranks = np.zeros(n + 1, np.int64), np.arange(n), []
+        rank[n] = -1  # the end of text comes first
         while True:
-            order = np.argsort(key, kind="stable")
-            inner = key[order]
-            rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(np.append(0, inner[1:] != inner[:-1]))
-            ranks.append((width, rank))
-            if n == 0 or rank[order[-1]] == n - 1:
+            by = np.argsort(key)
+            tied, key = tied[by], key[by]
+            old = rank[tied]
+            place = np.arange(len(tied))
+            group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1])[:len(old)], place, 0))
+            new = np.append(True, key[1:] != key[:-1])[:len(key)]
+            inner = np.maximum.accumulate(np.where(new, place, 0))
+            rank[tied] = old + inner - group
+            ranks.append((width, rank[:n].astype(np.int32)))
+            alone = new & np.append(new[1:], True)[:len(new)]
+            tied = tied[~alone]
+            if not len(tied):
+                order = np.empty(n, np.int64)
+                order[rank[:n]] = np.arange(n)
                 return order, ranks
-            key = rank * (n + 1)
-            key[:max(n - width, 0)] += rank[width:] + 1
+            key = rank[tied] * (n + 1) + rank[np.minimum(tied + width, n)] + 1
             width *= 2
 
     @staticmethod
@@ -149,7 +159,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, piece: int):
     return hashes[place], first, last
 
 
-def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 24, filter_bits: int = 28,
+def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 40, filter_bits: int = 28,
                    crowd: int = 10_000) -> DataFrame:
     """Spans ``first`` to ``last`` (bytes, end excluded) of each ``doc_id`` covered by earlier strings.
 
@@ -163,27 +173,19 @@ def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 24, filte
 
     def anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, offsets, data in text_slices(batch.column("text"), 1 << 21):
+            for _, offsets, data in text_slices(batch.column("text"), 1 << 17):
                 found, n = np.unique(_anchors(data, offsets, length, piece)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
-
-    repeated = (texts.select("text").mapInArrow(anchor_hashes, "anchor long, n long").groupBy("anchor")
-                .agg(F.sum("n").alias("n")).where("n > 1"))
-    bit = F.shiftrightunsigned("anchor", 64 - filter_bits)
-    words = (repeated.groupBy(F.shiftright(bit, 5).alias("word"))
-             .agg(F.bit_or(F.call_function(
-                 "shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toPandas())
-    present = np.zeros(1 << (filter_bits - 5), np.uint32)
-    present[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["value", "n"])
+
+    present = repeated_hashes(texts.select("text").mapInArrow(anchor_hashes, "value long, n long"), filter_bits)
     shared = docs.sparkSession.sparkContext.broadcast(present)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, offsets, data in text_slices(batch.column("text"), 1 << 21):
+            for row, offsets, data in text_slices(batch.column("text"), 1 << 17):
                 anchor, first, last = _anchors(data, offsets, length, piece)
-                at = anchor >> np.uint64(64 - filter_bits)
-                keep = (shared.value[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+                keep = passes(shared.value, anchor)
                 anchor, first, last = anchor[keep], first[keep], last[keep] + length
                 if len(anchor):
                     own, raw = np.searchsorted(offsets, first, side="right") - 1, data.tobytes()
@@ -207,14 +209,16 @@ def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 24, filte
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             whole = int(np.searchsorted(rest["anchor"].to_numpy(), rest["anchor"].iloc[-1]))  # the last anchor may go on
-            if whole > crowd:
+            if whole >= 1000:  # small indexes stay in the processor's cache
                 done, rest = rest.iloc[:whole], rest.iloc[whole:]
                 yield later_windows(done["doc_id"].to_numpy(), done["first"].to_numpy(), done["context"].tolist(), length)
         if rest is not None and len(rest):
             yield later_windows(rest["doc_id"].to_numpy(), rest["first"].to_numpy(), rest["context"].tolist(), length)
 
+    # a stated number, as indexing takes more time than the size of its input suggests
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     few = (distinct.where(F.col("count") <= crowd).select("anchor", "doc_id", "first", "context")
-           .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, _SPANS))
+           .repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInPandas(compare, _SPANS))
     step = F.explode(F.sequence(F.lit(0), F.length("context") - F.lit(length)))
     many = (distinct.where(F.col("count") > crowd).select("doc_id", "first", "context", step.alias("step"))
             .select("doc_id", (F.col("first") + F.col("step")).alias("first"),
