@@ -159,7 +159,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, piece: int):
     return hashes[place], first, last
 
 
-def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 40, filter_bits: int = 28,
+def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 40, filter_bits: int = 26,
                    crowd: int = 10_000) -> DataFrame:
     """Spans ``first`` to ``last`` (bytes, end excluded) of each ``doc_id`` covered by earlier strings.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def repeated_hashes(counts: DataFrame, bits: int = 28) -> np.ndarray:
+def repeated_hashes(counts: DataFrame, bits: int = 26) -> np.ndarray:
     """One bit for each of ``2 ** bits`` ranges of hashes: set where a hash (``value``, ``n``) adds up to 2 or more.
 
     The filter has the same size for every corpus.  A hash that occurs once may
