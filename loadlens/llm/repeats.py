@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The filter is built in so many parts, each by one task.
+_PARTS = 64
+
 
 def repeated_hashes(counts: DataFrame, bits: int = 26) -> np.ndarray:
     """One bit for each of ``2 ** bits`` ranges of hashes: set where a hash (``value``, ``n``) adds up to 2 or more.
@@ -13,16 +19,28 @@ def repeated_hashes(counts: DataFrame, bits: int = 26) -> np.ndarray:
     The filter has the same size for every corpus.  A hash that occurs once may
     pass by chance; one that repeats always passes.
     """
-    bit = F.shiftrightunsigned("value", 64 - bits)
-    words = (counts.groupBy("value").agg(F.sum("n").alias("n")).where("n > 1").groupBy(F.shiftright(bit, 5).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))
-                           ).alias("bits")).toPandas())
-    present = np.zeros(1 << (bits - 5), np.uint32)
-    present[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return present
+    size = (1 << bits) // _PARTS
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at = batch.column("value").to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - bits)
+            for part in np.unique(at // np.uint64(size)).tolist():
+                own = at[at // np.uint64(size) == part] % np.uint64(size)
+                parts.setdefault(part, np.zeros(size, bool))[own] = True
+        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array(
+            [np.packbits(p, bitorder="little").tobytes() for p in parts.values()], pa.binary())], ["part", "bits"])
+
+    repeated = counts.groupBy("value").agg(F.sum("n").alias("n")).where("n > 1").select("value")
+    found = repeated.repartition(_PARTS, F.shiftrightunsigned("value", 58)).mapInArrow(fill, "part long, bits binary")
+    present = np.zeros((_PARTS, size // 8), np.uint8)
+    for row in found.collect():
+        present[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return present.reshape(-1)
 
 
 def passes(present: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may occur more than once."""
-    at = hashes.view(np.uint64) >> np.uint64(64 - 5 - len(present).bit_length() + 1)
-    return (present[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+    bits = (8 * len(present)).bit_length() - 1
+    at = hashes.view(np.uint64) >> np.uint64(64 - bits)
+    return (present[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
