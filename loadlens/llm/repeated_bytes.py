@@ -196,31 +196,39 @@ def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 40, filte
 
     found = written(texts.mapInArrow(contexts, "anchor long, doc_id long, first long, context binary")
                     .withColumns({"a": F.xxhash64("context"), "b": F.hash("context")}), "anchor-contexts")
-    # the same context again: all its windows are repeats
-    earliest = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
-    marked = found.join(earliest, ["a", "b"]).withColumn("again", F.col("earliest") != F.struct("doc_id", "first"))
-    again = marked.where("again").select("doc_id", "first", (F.col("first") + F.length("context")).alias("last"))
-    distinct = written(marked.where("not again").select("anchor", "doc_id", "first", "context"), "distinct-contexts")
-    crowds = distinct.groupBy("anchor").count().where("count > 1")
-    distinct = distinct.join(crowds, "anchor")
+    # one row for each distinct context, its earliest; all windows of the others are repeats
+    distinct = written(found.groupBy("a", "b").agg(
+        F.min(F.struct("doc_id", "first", "anchor", "context")).alias("e"), F.count("*").alias("n")
+    ).select("a", "b", "n", "e.*"), "distinct-contexts")
+    earliest = distinct.where("n > 1").select("a", "b", F.struct("doc_id", "first").alias("earliest"))
+    again = (found.select("a", "b", "doc_id", "first", F.length("context").alias("size")).join(earliest, ["a", "b"])
+             .where(F.col("earliest") != F.struct("doc_id", "first"))
+             .select("doc_id", "first", (F.col("first") + F.col("size")).alias("last")))
+    crowds = distinct.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
+    distinct = distinct.select("anchor", "doc_id", "first", "context")
+
+    def indexed(rows: pd.DataFrame) -> pd.DataFrame:
+        same = rows["anchor"].to_numpy()[1:] == rows["anchor"].to_numpy()[:-1]
+        rows = rows[np.append(same, False) | np.append(False, same)]  # others have nothing to compare with
+        return later_windows(rows["doc_id"].to_numpy(), rows["first"].to_numpy(), rows["context"].tolist(), length)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             whole = int(np.searchsorted(rest["anchor"].to_numpy(), rest["anchor"].iloc[-1]))  # the last anchor may go on
-            if whole >= 1000:  # small indexes stay in the processor's cache
+            if whole >= 3000:  # small indexes stay in the processor's cache
                 done, rest = rest.iloc[:whole], rest.iloc[whole:]
-                yield later_windows(done["doc_id"].to_numpy(), done["first"].to_numpy(), done["context"].tolist(), length)
+                yield indexed(done)
         if rest is not None and len(rest):
-            yield later_windows(rest["doc_id"].to_numpy(), rest["first"].to_numpy(), rest["context"].tolist(), length)
+            yield indexed(rest)
 
     # a stated number, as indexing takes more time than the size of its input suggests
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = (distinct.where(F.col("count") <= crowd).select("anchor", "doc_id", "first", "context")
+    few = (distinct.join(crowds, "anchor", "left_anti")
            .repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInPandas(compare, _SPANS))
     step = F.explode(F.sequence(F.lit(0), F.length("context") - F.lit(length)))
-    many = (distinct.where(F.col("count") > crowd).select("doc_id", "first", "context", step.alias("step"))
+    many = (distinct.join(crowds, "anchor").select("doc_id", "first", "context", step.alias("step"))
             .select("doc_id", (F.col("first") + F.col("step")).alias("first"),
                     F.expr(f"substring(context, step + 1, {length})").alias("window"))
             .select("doc_id", "first", F.xxhash64("window").alias("a"), F.hash("window").alias("b")))
