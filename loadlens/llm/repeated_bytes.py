@@ -196,16 +196,21 @@ def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 40, filte
 
     found = written(texts.mapInArrow(contexts, "anchor long, doc_id long, first long, context binary")
                     .withColumns({"a": F.xxhash64("context"), "b": F.hash("context")}), "anchor-contexts")
-    # one row for each distinct context, its earliest; all windows of the others are repeats
-    distinct = written(found.groupBy("a", "b").agg(
-        F.min(F.struct("doc_id", "first", "anchor", "context")).alias("e"), F.count("*").alias("n")
-    ).select("a", "b", "n", "e.*"), "distinct-contexts")
-    earliest = distinct.where("n > 1").select("a", "b", F.struct("doc_id", "first").alias("earliest"))
-    again = (found.select("a", "b", "doc_id", "first", F.length("context").alias("size")).join(earliest, ["a", "b"])
-             .where(F.col("earliest") != F.struct("doc_id", "first"))
-             .select("doc_id", "first", (F.col("first") + F.col("size")).alias("last")))
-    crowds = distinct.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
-    distinct = distinct.select("anchor", "doc_id", "first", "context")
+    # Of equal contexts only the earliest must be compared; all windows of the others are repeats.  A filter of
+    # the earliest ones tells them apart without moving contexts; one that passes by chance is compared too.
+    place = F.xxhash64("a", "b", "doc_id", "first")
+    earliest = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "first")).alias("e")).select("a", "b", "e.*")
+    first_ones = docs.sparkSession.sparkContext.broadcast(
+        repeated_hashes(earliest.select(place.alias("value"), F.lit(2).alias("n")), filter_bits))
+
+    @F.pandas_udf("boolean")
+    def may_be_earliest(places: pd.Series) -> pd.Series:
+        return pd.Series(passes(first_ones.value, places.to_numpy(np.int64)))
+
+    again = found.where(~may_be_earliest(place)).select(
+        "doc_id", "first", (F.col("first") + F.length("context")).alias("last"))
+    distinct = found.where(may_be_earliest(place)).select("anchor", "doc_id", "first", "context")
+    crowds = written(distinct.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
 
     def indexed(rows: pd.DataFrame) -> pd.DataFrame:
         same = rows["anchor"].to_numpy()[1:] == rows["anchor"].to_numpy()[:-1]
