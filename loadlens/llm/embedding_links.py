@@ -22,18 +22,23 @@ from loadlens.llm.storage import written
 
 
 class ProductCode:
-    """``words ** blocks`` filter directions for vectors of ``width`` numbers."""
+    """Up to ``words ** blocks`` filter directions for vectors of ``width`` numbers.
 
-    def __init__(self, width: int, *, blocks: int = 4, words: int = 16, cap: float = 3.2, seed: int = 11):
+    A vector gets the filters whose inner product with it reaches ``cap`` or lies within ``slack`` of its best,
+    both in standard deviations.  Vectors at a cosine of 0.9 then share a filter in over 99 of 100 cases.
+    """
+
+    def __init__(self, width: int, *, blocks: int = 2, words: int = 256, cap: float = 3.6, slack: float = 0.5, seed: int = 11):
         random, self.width = np.random.default_rng([seed, width]), width
         blocks = min(blocks, width)
         self.turn = np.linalg.qr(random.normal(size=(width, width)))[0]
         self.parts = np.array_split(np.arange(width), blocks)
         self.codes = []
         for part in self.parts:
-            code = random.normal(size=(words, len(part)))
+            # short vectors need few directions, and would belong to most of many
+            code = random.normal(size=(min(words, 2 ** min(len(part), 30)), len(part)))
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) / np.sqrt(blocks))
-        self.cap = min(cap / np.sqrt(width), 0.5)
+        self.cap, self.slack = cap / np.sqrt(width), slack / np.sqrt(width)
 
     def filters(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row and filter whose inner product reaches the cap, and every row's closest filter."""
@@ -44,7 +49,7 @@ class ProductCode:
         for n in range(len(sums) - 1, -1, -1):
             rest[n] = rest[n + 1] + sums[n].max(axis=1)
         row, code, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        cap = np.minimum(self.cap, rest[0] - 1e-12)  # so that no vector is left without a filter
+        cap = np.minimum(self.cap, rest[0] - self.slack)  # a vector far from all directions takes the closest ones
         for n, score in enumerate(sums):
             reached = total[:, None] + score[row]
             at, word = np.nonzero(reached + rest[n + 1][row][:, None] >= cap[row][:, None])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.repeats import passes, repeated_hashes
 from loadlens.llm.storage import written
-from loadlens.llm.text_arrays import SpanHashes, text_slices, window_minima
+from loadlens.llm.text_arrays import SpanHashes, mixed, text_slices, window_minima
 
 _SPANS = "doc_id long, first long, last long"
 
@@ -156,7 +156,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, piece: int):
     at = np.arange(max(len(data) - piece + 1, 0))
     hashes = SpanHashes(data).of(at, at + piece) if len(at) else np.zeros(0, np.uint64)
     place, first, last = window_minima(hashes, length - piece + 1, ends[:len(at)] - piece + 1)
-    return hashes[place], first, last
+    return mixed(hashes[place], 7), first, last  # the smallest hashes are alike in their first bits
 
 
 def repeated_spans(docs: DataFrame, *, length: int = 100, piece: int = 40, filter_bits: int = 26,
