@@ -1,52 +1,27 @@
 """Previous-row lookups, ramps and irregular steps on per-series time keys.
 
-A plain ``LAG(...) OVER (ORDER BY ts)`` puts every row of the table in one
-task.  :func:`previous_period` gets the same answer with bounded partitions:
-
-1. rows are partitioned by (series, UTC day of the key) and lagged inside
-   that bucket; a struct is lagged so "no previous row" differs from "previous
-   value is NULL";
-2. the last row of every bucket (an aggregate, pre-aggregated map-side) is
-   lagged over the small per-day summary of its series, which bridges
-   midnight and any run of empty days;
-3. the carried row fills in where the bucket has no earlier row.
-
-A bucket holds at most one day of one series, whatever the data volume, and
-the summary holds one row per series-day.  The previous row is the nearest
-earlier key of the series whatever its distance, off-grid rows included.
+The previous row comes from one ``lag`` per series.  A series gains about 96 rows
+a day however large the feed grows, so a window partition stays small.  It is the
+nearest earlier key of the series whatever its distance, off-grid rows included.
 Keys must be unique per series (stage first).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.feeds import PERIOD_KEY, SERIES
 from loadlens.functions.timebucket import elapsed_seconds, step_interval
 
-_DAY = "_bucket_day"
-
-
 def previous_period(df: DataFrame, values=("actual_load_mw",), series=SERIES,
                     ts: str = PERIOD_KEY, prefix: str = "previous_") -> DataFrame:
     """Add ``previous_<ts>`` and ``previous_<value>`` for every row of each series."""
     series = list(series)
     snap = F.struct(F.col(ts).alias("ts"), *[F.col(v).alias(v) for v in values])
-    bucketed = df.withColumn(_DAY, F.col(ts).cast("date"))
-    in_day = Window.partitionBy(*series, _DAY).orderBy(ts)
-    lagged = bucketed.withColumn("_prev", F.lag(snap).over(in_day))
-    # Partial aggregation keeps one row per series-day and map task before the shuffle.
-    day_ends = bucketed.groupBy(*series, _DAY).agg(F.max_by(snap, F.col(ts)).alias("_end"))
-    carried = day_ends.select(
-        *series, _DAY,
-        F.lag("_end").over(Window.partitionBy(*series).orderBy(_DAY)).alias("_carry"))
-    joined = lagged.join(carried, on=[*series, _DAY], how="left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    out_cols = [F.col(c) for c in df.columns]
-    out_cols.append(prev["ts"].alias(f"{prefix}{ts}"))
-    out_cols += [prev[v].alias(f"{prefix}{v}") for v in values]
-    return joined.select(*out_cols)
+    lagged = df.withColumn("_previous", F.lag(snap).over(Window.partitionBy(*series).orderBy(ts)))
+    return lagged.select(*df.columns, F.col("_previous.ts").alias(f"{prefix}{ts}"),
+                         *[F.col(f"_previous.{v}").alias(f"{prefix}{v}") for v in values])
 
 
 def with_demand_ramp(df: DataFrame, step_minutes: int = 15, ts: str = PERIOD_KEY,
@@ -73,7 +48,11 @@ def with_gap_seconds(df: DataFrame, ts: str = PERIOD_KEY) -> DataFrame:
     return df.withColumn("previous_gap_seconds", elapsed_seconds(ts, f"previous_{ts}"))
 
 
+def is_irregular(step_minutes: int = 15, ts: str = PERIOD_KEY) -> Column:
+    """Whether the previous row exists and is not exactly one step earlier."""
+    return F.coalesce(F.col(ts) - F.col(f"previous_{ts}") != step_interval(step_minutes), F.lit(False))
+
+
 def irregular_steps(with_prev: DataFrame, step_minutes: int = 15, ts: str = PERIOD_KEY) -> DataFrame:
     """Rows whose previous row exists and is not exactly one step earlier (longer or shorter)."""
-    gap = F.col(ts) - F.col(f"previous_{ts}")
-    return with_prev.where(F.col(f"previous_{ts}").isNotNull() & (gap != step_interval(step_minutes)))
+    return with_prev.where(is_irregular(step_minutes, ts))

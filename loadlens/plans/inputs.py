@@ -13,7 +13,6 @@ from loadlens.feeds import GENERATION, LOAD, FeedSpec
 from loadlens.operators import mart as M
 from loadlens.operators import staging as S
 from loadlens.operators import timeseries as TS
-from loadlens.session import materialized
 from loadlens.sources.tables import read_raw_feed
 
 
@@ -57,7 +56,7 @@ def staged_generation(spark: SparkSession, data_dir: str, columns=None) -> DataF
 
 def load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged load rows with forecast errors and ramps (the mart without generation)."""
-    return M.load_periods(materialized(staged_load(spark, data_dir, MART_LOAD_COLUMNS)))
+    return M.load_periods(staged_load(spark, data_dir, MART_LOAD_COLUMNS))
 
 
 def with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +67,7 @@ def with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = M.join_generation(M.with_forecast_error(staged_load(spark, data_dir, MART_LOAD_COLUMNS)),
                                staged_generation(spark, data_dir, ("pv_mw", "wind_mw")))
-    rows = materialized(M.with_renewable_generation(joined))
-    return TS.demand_ramps(rows).select(*M.MART_COLUMNS)
+    return TS.demand_ramps(M.with_renewable_generation(joined)).select(*M.MART_COLUMNS)
 
 
 def mart_without_ramps(spark: SparkSession, data_dir: str) -> DataFrame:

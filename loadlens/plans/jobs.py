@@ -25,7 +25,7 @@ from loadlens.operators import timeseries as TS
 from loadlens.plans import inputs as I
 from loadlens.plans import pipeline as PL
 from loadlens.plans.warehouse import Warehouse
-from loadlens.session import materialized, new_workspace
+from loadlens.session import new_workspace
 from loadlens.sources import pages as P
 from loadlens.sources.tables import read_feed_pages, read_fetch_attempts, read_grid_areas
 
@@ -98,7 +98,7 @@ def renewable_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged load period with its series' previous period (any distance), that period's
     actual demand and the gap in seconds."""
-    staged = materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
+    staged = I.staged_load(spark, data_dir, ("actual_load_mw",))
     out = TS.with_gap_seconds(TS.previous_period(staged, values=("actual_load_mw",)))
     return out.select("point_code", PERIOD_KEY, "previous_period_end_utc",
                       "previous_actual_load_mw", "previous_gap_seconds")
@@ -107,14 +107,14 @@ def previous_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute change in actual demand per staged load period; NULL unless the previous row is
     exactly one step earlier."""
-    staged = materialized(I.staged_load(spark, data_dir, ("actual_load_mw",)))
+    staged = I.staged_load(spark, data_dir, ("actual_load_mw",))
     return TS.demand_ramps(staged).select("point_code", PERIOD_KEY, "ramp_mw", "absolute_ramp_mw")
 
 
 def mart_date_slice(spark: SparkSession, data_dir: str, start="2025-03-01",
                     end="2025-03-31") -> DataFrame:
     """Mart rows within an inclusive business-date range; ramps computed before slicing."""
-    return M.slice_dates(I.analysis_mart(spark, data_dir), start, end).select(
+    return M.slice_dates(I.load_periods(spark, data_dir), start, end).select(
         "point_code", PERIOD_KEY, "business_date", "actual_load_mw", "forecast_error_mw", "ramp_mw")
 
 
@@ -298,7 +298,7 @@ def duplicate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged load periods whose previous period in the series is not exactly 15 minutes earlier."""
-    staged = materialized(I.staged_load(spark, data_dir, ()))
+    staged = I.staged_load(spark, data_dir, ())
     return Q.period_gaps(TS.irregular_steps(TS.previous_period(staged, values=())))
 
 
@@ -324,72 +324,58 @@ def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.day_completeness(staged, read_grid_areas(spark, data_dir))
 
 
+def _staged_or_none(spark: SparkSession, data_dir: str, spec, columns) -> DataFrame:
+    """Typed rows of a feed; none if the feed holds a row that staging would reject, as nothing is staged then."""
+    raw = I.raw(spark, data_dir, spec)
+    if S.has_violations((raw, spec)):
+        raw = raw.where(F.lit(False))
+    return S.typed_records(raw, spec).select("point_code", PERIOD_KEY, "source_raw_id", "business_date", *columns)
+
+
+def _series_quality(typed: DataFrame, columns, *measures) -> tuple[DataFrame, DataFrame]:
+    """First versions of all periods, and one quality row per series from one window and one aggregate."""
+    staged = typed.groupBy("point_code", PERIOD_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min_by(F.struct("business_date", *columns), F.col("source_raw_id")).alias("_first")
+    ).select("point_code", PERIOD_KEY, "_copies", "_first.*")
+    quality = TS.previous_period(staged, values=()).groupBy("point_code").agg(
+        F.min("business_date").alias("min_date"), F.max("business_date").alias("max_date"),
+        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("_copies") > 1).alias("duplicate_keys"),
+        F.count_if(TS.is_irregular()).alias("irregular_steps"), *measures)
+    return staged, quality
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series: coverage, missing values, duplicates, irregular steps,
     feed disagreement and value ranges.
 
-    One aggregate per (series, period) over the validated raw rows yields both
-    the first version and the number of copies, so the raw feed is scanned and
-    shuffled once for staging and duplicate counting alike.
+    A feed with rows that staging rejects counts as empty.
     """
-    typed = I.typed(spark, data_dir, LOAD).select(
-        "point_code", PERIOD_KEY, "source_raw_id", "business_date", "forecast_load_mw",
-        "actual_load_mw")
-    per_key = materialized(typed.where(F.col(PERIOD_KEY).isNotNull())
-                           .groupBy("point_code", PERIOD_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.min_by(F.struct("business_date", "forecast_load_mw", "actual_load_mw"),
-                 F.col("source_raw_id")).alias("_w")))
-    staged = per_key.select("point_code", PERIOD_KEY, "_w.*")
-    with_prev = TS.previous_period(staged, values=())
-    irregular = F.col("previous_period_end_utc").isNotNull() & \
-        ((F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != F.make_dt_interval(
-            F.lit(0), F.lit(0), F.lit(15), F.lit(0)))
-    base = with_prev.groupBy("point_code").agg(
-        F.min("business_date").alias("min_date"), F.max("business_date").alias("max_date"),
-        F.count(F.lit(1)).alias("row_count"),
+    columns = ("forecast_load_mw", "actual_load_mw")
+    staged, quality = _series_quality(
+        _staged_or_none(spark, data_dir, LOAD, columns), columns,
         F.count_if(F.col("forecast_load_mw").isNull()).alias("null_forecast"),
         F.count_if(F.col("actual_load_mw").isNull()).alias("null_actual"),
-        F.count_if(irregular).alias("irregular_steps"),
         F.min("actual_load_mw").alias("min_demand_mw"), F.max("actual_load_mw").alias("max_demand_mw"))
-    dups = per_key.groupBy("point_code").agg(F.count_if(F.col("_copies") > 1).alias("duplicate_keys"))
-    matched = M.matched_periods(staged, I.staged_generation(spark, data_dir, ("demand_mw",)))
-    mism = Q.demand_mismatches(matched).select("point_code", "mismatched_periods")
-    out = base.join(dups, "point_code", "left").join(mism, "point_code", "left")
-    return out.select("point_code", "min_date", "max_date", "row_count", "null_forecast",
-                      "null_actual", F.coalesce("duplicate_keys", F.lit(0)).cast("bigint")
-                      .alias("duplicate_keys"), "irregular_steps",
-                      F.coalesce("mismatched_periods", F.lit(0)).cast("bigint")
-                      .alias("mismatched_periods"), "min_demand_mw", "max_demand_mw")
+    generation = S.first_version(_staged_or_none(spark, data_dir, GENERATION, ("demand_mw",)))
+    differing = Q.demand_mismatches(M.matched_periods(staged, generation)).select("point_code", "mismatched_periods")
+    return quality.join(differing, "point_code", "left").select(
+        "point_code", "min_date", "max_date", "row_count", "null_forecast", "null_actual", "duplicate_keys",
+        "irregular_steps", F.coalesce("mismatched_periods", F.lit(0)).cast("bigint").alias("mismatched_periods"),
+        "min_demand_mw", "max_demand_mw")
 
 
 def generation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality row per series of the generation feed: coverage, missing measures,
-    duplicates and irregular steps (staging and copy counts from one aggregate)."""
-    typed = I.typed(spark, data_dir, GENERATION).select(
-        "point_code", PERIOD_KEY, "source_raw_id", "business_date", "demand_mw", "pv_mw", "wind_mw")
-    per_key = materialized(typed.where(F.col(PERIOD_KEY).isNotNull())
-                           .groupBy("point_code", PERIOD_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.min_by(F.struct("business_date", "demand_mw", "pv_mw", "wind_mw"),
-                 F.col("source_raw_id")).alias("_w")))
-    staged = per_key.select("point_code", PERIOD_KEY, "_w.*")
-    with_prev = TS.previous_period(staged, values=())
-    irregular = F.col("previous_period_end_utc").isNotNull() & \
-        ((F.col(PERIOD_KEY) - F.col("previous_period_end_utc")) != F.make_dt_interval(
-            F.lit(0), F.lit(0), F.lit(15), F.lit(0)))
-    base = with_prev.groupBy("point_code").agg(
-        F.min("business_date").alias("min_date"), F.max("business_date").alias("max_date"),
-        F.count(F.lit(1)).alias("row_count"),
+    duplicates and irregular steps; no rows if staging rejects the feed."""
+    columns = ("demand_mw", "pv_mw", "wind_mw")
+    _, quality = _series_quality(
+        _staged_or_none(spark, data_dir, GENERATION, columns), columns,
         F.count_if(F.col("demand_mw").isNull()).alias("null_demand"),
         F.count_if(F.col("pv_mw").isNull()).alias("null_pv"),
-        F.count_if(F.col("wind_mw").isNull()).alias("null_wind"),
-        F.count_if(irregular).alias("irregular_steps"))
-    dups = per_key.groupBy("point_code").agg(F.count_if(F.col("_copies") > 1).alias("duplicate_keys"))
-    out = base.join(dups, "point_code", "left")
-    return out.select("point_code", "min_date", "max_date", "row_count", "null_demand", "null_pv",
-                      "null_wind", F.coalesce("duplicate_keys", F.lit(0)).cast("bigint")
-                      .alias("duplicate_keys"), "irregular_steps")
+        F.count_if(F.col("wind_mw").isNull()).alias("null_wind"))
+    return quality.select("point_code", "min_date", "max_date", "row_count", "null_demand", "null_pv",
+                          "null_wind", "duplicate_keys", "irregular_steps")
 
 
 # ---------------------------------------------------------------- report pages
@@ -559,9 +545,14 @@ def _warehouse(spark: SparkSession, data_dir: str, label: str, layers=("raw", "s
 
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the fetched pages into a warehouse over the landed raw tables; the appended rows."""
+    """Land the fetched pages into a warehouse over the landed raw tables; the appended rows.
+
+    Requests with unusable or missing pages go to the report table ``rejected_requests``.
+    """
     wh = _warehouse(spark, data_dir, "ingest", layers=("raw",))
-    return PL.ingest_pages(wh, read_feed_pages(spark, data_dir)).appended_rows()
+    result = PL.ingest_pages(wh, read_feed_pages(spark, data_dir))
+    wh.write_report("rejected_requests", result.rejected_requests)
+    return result.appended_rows()
 
 
 def stage_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,12 +591,12 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land new pages, stage both feeds and return the refreshed analysis table.
 
     When landed rows violate the staged constraints, nothing is staged, the
-    violations are printed as the job's report, and no rows are returned.
+    violations go to the report table ``constraint_violations``, and no rows are returned.
     """
     wh = _warehouse(spark, data_dir, "refresh")
     result = PL.refresh(wh, read_feed_pages(spark, data_dir))
     if result.mart is None:
-        result.violations.show(20, truncate=False)
+        wh.write_report("constraint_violations", result.violations)
         return wh.staged(LOAD).limit(0).select(
             "point_code", PERIOD_KEY, "actual_load_mw",
             F.lit(None).cast("decimal(13,3)").alias("forecast_error_mw"),

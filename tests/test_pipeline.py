@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import LOAD_RECORDS, write_feeds
 from loadlens.feeds import GENERATION, LOAD
 from loadlens.operators.staging import BatchRejected
+from loadlens.plans import jobs
 from loadlens.plans import pipeline as PL
 from loadlens.plans.warehouse import Warehouse
 from loadlens.sources.tables import FEED_PAGES_SCHEMA
@@ -118,3 +119,30 @@ def test_incremental_staging_equals_a_full_run(spark, fixture_dir, tmp_path):
     assert sorted(map(tuple, wh.staged(LOAD).select(cols).collect())) == \
         sorted(map(tuple, full.staged(LOAD).select(cols).collect()))
     assert wh.staged(LOAD).count() == 11
+
+
+def test_incremental_staging_reads_new_series_with_lower_ids(spark, fixture_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), fixture_dir).create_layers()
+    PL.stage_feed(wh, LOAD, incremental=True)
+    # Made-up rows of a series that lands late under ids below those already staged.
+    rows = [(-5, "CTR", "MP-2", None, None, "2024-10-27 01:15:00", "1", None, "2", "2024-10-27", None, None, None),
+            (-4, "CTR", "MP-2", None, None, "2024-10-27 01:30:00", "x", None, "2", "2024-10-27", None, None, None)]
+    schema = LOAD.raw_schema()
+    wh.append_raw(LOAD, spark.createDataFrame(rows[:1], schema))
+    assert PL.stage_feed(wh, LOAD, incremental=True).where("point_code = 'MP-2'").count() == 1
+    wh.append_raw(LOAD, spark.createDataFrame(rows[1:], schema))
+    with pytest.raises(BatchRejected):
+        PL.stage_feed(wh, LOAD, incremental=True)
+
+
+def test_reports_hold_every_refused_row(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write_report("constraint_violations", spark.range(45))
+    assert wh.report("constraint_violations").count() == 45
+
+
+def test_quality_reports_are_empty_for_a_rejected_feed(spark, tmp_path):
+    bad = [*LOAD_RECORDS, {"dtime_utc": None, "business_date": "2024-10-01"}]
+    folder = write_feeds(spark, str(tmp_path), load_records=bad)
+    assert jobs.data_quality_report(spark, folder).count() == 0
+    assert jobs.generation_quality_report(spark, folder).count() == 1
