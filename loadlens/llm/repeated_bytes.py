@@ -263,8 +263,15 @@ def remove_repeated_bytes(docs: DataFrame, *, length: int = 100) -> DataFrame:
     document, each of them losing what any of them loses; rows without ``doc_id``
     lose nothing.
     """
-    spans = repeated_spans(docs, length=length).groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "last")).alias("_spans"))
+    spans = written(repeated_spans(docs, length=length).groupBy("doc_id").agg(
+        F.collect_set(F.struct("first", "last")).alias("_spans")), "repeated-spans")
+    own = F.xxhash64("doc_id")
+    listed = docs.sparkSession.sparkContext.broadcast(
+        repeated_hashes(spans.select(own.alias("value"), F.lit(2).alias("n")), 24))
+
+    @F.pandas_udf("boolean")
+    def may_have_spans(ids: pd.Series) -> pd.Series:
+        return pd.Series(passes(listed.value, ids.to_numpy(np.int64)))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -277,6 +284,9 @@ def remove_repeated_bytes(docs: DataFrame, *, length: int = 100) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return docs.join(spans, "doc_id", "left").withColumn("_cut", cut(text, F.col("_spans"))).withColumns({
+    # texts that lose nothing need not be moved to join their spans
+    rows = docs.where(may_have_spans(own)).join(spans, "doc_id", "left").unionByName(
+        docs.where(~may_have_spans(own)).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
+    return rows.withColumn("_cut", cut(text, F.col("_spans"))).withColumns({
         "kept": F.col("_cut.kept"), "n_bytes": F.length(text).cast("long"),
         "n_removed": F.col("_cut.n_removed"), "n_spans": F.col("_cut.n_spans")}).drop("_spans", "_cut")

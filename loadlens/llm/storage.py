@@ -13,5 +13,5 @@ def written(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs only the tasks of the current stage.
     """
     path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
