@@ -37,6 +37,11 @@ def parse_decimal(c, dtype=MW) -> Column:
     return decimal_text(c).try_cast(dtype)
 
 
+def is_number(c) -> Column:
+    """Whether the text has the form of a decimal number, whatever its size."""
+    return decimal_text(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
 def is_iso_datetime(c) -> Column:
     """Date, ``T`` or space, then a time of at least hours and minutes.
 

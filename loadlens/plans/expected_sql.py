@@ -612,7 +612,7 @@ WHERE json_extract_string(rec, '$.dtime_utc') IS NULL
 UNION ALL
 SELECT DISTINCT page_id, position, 'bad_number', feed, request_date FROM measures
 WHERE json_extract_string(rec, '$.' || field) IS NOT NULL
-  AND try_cast(trim(replace(json_extract_string(rec, '$.' || field), ',', '.')) AS DECIMAL(12,3)) IS NULL
+  AND NOT coalesce(isfinite(try_cast(trim(replace(json_extract_string(rec, '$.' || field), ',', '.')) AS DOUBLE)), false)
 """
 
 DAY_COMPLETENESS = STAGED_CTES.rstrip() + """,
@@ -829,3 +829,70 @@ FROM fresh f JOIN tops t USING (feed)
 """
 
 STREAMING_RAW_INGEST = "SELECT feed, point_code, dtime_utc FROM (" + INGEST_FEED_PAGES + ")"
+
+HOURLY_ERROR_PROFILE = STAGED_CTES + """
+SELECT point_code,
+       CAST(hour((period_end_utc - INTERVAL 15 MINUTE) AT TIME ZONE 'UTC' AT TIME ZONE time_zone) AS INTEGER) AS local_hour,
+       count(forecast_error_mw) AS periods, avg(CAST(absolute_forecast_error_mw AS DOUBLE)) AS mae_mw,
+       avg(CAST(forecast_error_mw AS DOUBLE)) AS bias_mw
+FROM mart LEFT JOIN grid_areas USING (area_code) GROUP BY 1, 2
+"""
+
+WEEKDAY_ERROR_PROFILE = STAGED_CTES + """
+SELECT point_code, CAST(isodow(business_date) AS INTEGER) AS weekday, count(forecast_error_mw) AS periods,
+       avg(CAST(absolute_forecast_error_mw AS DOUBLE)) AS mae_mw, avg(CAST(forecast_error_mw AS DOUBLE)) AS bias_mw
+FROM mart GROUP BY 1, 2
+"""
+
+RENEWABLE_SHARE_BY_AREA = STAGED_CTES + """
+SELECT area_code, CAST(date_trunc('month', business_date) AS DATE) AS month,
+       CAST(sum(renewable_generation_mw) FILTER (WHERE actual_load_mw IS NOT NULL) AS DOUBLE)
+       / nullif(CAST(sum(actual_load_mw) FILTER (WHERE renewable_generation_mw IS NOT NULL) AS DOUBLE), 0)
+           AS renewable_share
+FROM mart GROUP BY 1, 2
+"""
+
+AREA_SYSTEM_REPORT = STAGED_CTES.rstrip() + """,
+systems AS (
+    SELECT area_code, period_end_utc, sum(actual_load_mw) AS demand, sum(forecast_error_mw) AS error,
+           sum(actual_load_mw) FILTER (WHERE forecast_error_mw IS NOT NULL) AS base, sum(ramp_mw) AS ramp
+    FROM mart WHERE epoch_us(period_end_utc) % 900000000 = 0 GROUP BY 1, 2
+),
+peaks AS (
+    SELECT area_code, period_end_utc FROM systems WHERE demand IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY area_code ORDER BY demand DESC, period_end_utc) = 1
+)
+SELECT s.area_code, count(*) AS periods, avg(CAST(demand AS DOUBLE)) AS avg_demand_mw, max(demand) AS peak_demand_mw,
+       any_value(p.period_end_utc) AS peak_period_end_utc, avg(CAST(abs(error) AS DOUBLE)) AS mae_mw,
+       avg(CAST(error AS DOUBLE)) AS bias_mw,
+       avg(CASE WHEN base <> 0 THEN CAST(abs(error) AS DOUBLE) / CAST(base AS DOUBLE) END) AS mape,
+       max(ramp) AS max_ramp_up_mw, min(ramp) AS max_ramp_down_mw, max(abs(ramp)) AS max_abs_ramp_mw
+FROM systems s LEFT JOIN peaks p ON s.area_code IS NOT DISTINCT FROM p.area_code GROUP BY s.area_code
+"""
+
+EXTREME_ERROR_CONDITIONS = STAGED_CTES.rstrip() + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY point_code ORDER BY absolute_forecast_error_mw DESC, period_end_utc)
+              <= ceil(count(*) OVER (PARTITION BY point_code) * 5 / 100) AS extreme
+    FROM mart WHERE forecast_error_mw IS NOT NULL
+)
+SELECT point_code, extreme, count(*) AS periods, avg(CAST(absolute_forecast_error_mw AS DOUBLE)) AS mae_mw,
+       avg(CAST(forecast_error_mw AS DOUBLE)) AS bias_mw, avg(CAST(actual_load_mw AS DOUBLE)) AS avg_demand_mw,
+       avg(CAST(absolute_ramp_mw AS DOUBLE)) AS avg_abs_ramp_mw, avg(CAST(pv_mw AS DOUBLE)) AS avg_pv_mw,
+       avg(CAST(wind_mw AS DOUBLE)) AS avg_wind_mw
+FROM ranked GROUP BY 1, 2
+"""
+
+FORECAST_SKILL = STAGED_CTES.rstrip() + """,
+pairs AS (
+    SELECT m.point_code, CAST(date_trunc('month', m.business_date) AS DATE) AS month,
+           CAST(m.absolute_forecast_error_mw AS DOUBLE) AS own,
+           CAST(abs(m.actual_load_mw - w.actual_load_mw) AS DOUBLE) AS naive
+    FROM mart m LEFT JOIN staged_load w
+      ON m.point_code = w.point_code AND m.period_end_utc = w.period_end_utc + INTERVAL 168 HOUR
+)
+SELECT point_code, month, count(own + naive) AS periods, avg(own) FILTER (WHERE naive IS NOT NULL) AS forecast_mae_mw,
+       avg(naive) FILTER (WHERE own IS NOT NULL) AS naive_mae_mw,
+       1 - avg(own) FILTER (WHERE naive IS NOT NULL) / nullif(avg(naive) FILTER (WHERE own IS NOT NULL), 0) AS skill
+FROM pairs GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.feeds import GENERATION, LOAD, PERIOD_KEY
-from loadlens.functions.parsing import parse_decimal
+from loadlens.functions.parsing import is_number, parse_decimal
 from loadlens.functions.timebucket import month_start
 from loadlens.operators import fetchlog as FL
 from loadlens.operators import landing as L
@@ -517,7 +517,7 @@ def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in (LOAD, GENERATION):
         bad = F.lit(False)
         for field in spec.measure_fields:
-            bad = bad | (F.col(field).isNotNull() & parse_decimal(field).isNull())
+            bad = bad | (F.col(field).isNotNull() & parse_decimal(field).isNull() & ~is_number(field))
         checks.append(F.when((F.col("feed") == spec.name) & bad, F.lit("bad_number")))
     record_reasons = records.select(
         *page_cols, "position",
