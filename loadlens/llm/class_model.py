@@ -79,7 +79,7 @@ class ClassModel:
         return np.log10(self.counts / total[self.classes])
 
 
-def _exchange(beside: np.ndarray, classes: np.ndarray, follows: np.ndarray) -> np.ndarray:
+def _exchange(beside: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """The class that makes each word's neighbours most probable, given all other words' classes.
 
     ``beside[0][w, c]`` counts class c before word w, ``beside[1][w, c]`` after it.
@@ -90,8 +90,8 @@ def _exchange(beside: np.ndarray, classes: np.ndarray, follows: np.ndarray) -> n
     return 2 + gain[:, 2:].argmax(axis=1)
 
 
-def _neighbour_counts(tokens: DataFrame, classes: np.ndarray, n_classes: int, block: int = 4096) -> np.ndarray:
-    """How often each class stands before and after each frequent word, summed over all training texts."""
+def _neighbour_counts(tokens: DataFrame, classes: np.ndarray, n_classes: int, block: int = 4096) -> DataFrame:
+    """How often each class stands before and after each frequent word, over all training texts; a row for each block of words."""
     n = len(classes)
     table = np.append(np.append(classes, 1), 0).astype(np.int64)  # then any infrequent word, and the end
     sc = tokens.sparkSession.sparkContext
@@ -128,12 +128,43 @@ def _neighbour_counts(tokens: DataFrame, classes: np.ndarray, n_classes: int, bl
     parts = tokens.where("train").select("words").mapInArrow(count, kind)
     # first by groups of tasks, so no task adds up what all others have counted
     parts = parts.repartition(32, F.spark_partition_id() % 32, "first").mapInArrow(add, kind)
-    parts = parts.repartition(16, "first").mapInArrow(add, kind).collect()
+    parts = written(parts.repartition(16, "first").mapInArrow(add, kind), "neighbour-counts")
     shared.unpersist()
-    out = np.concatenate([np.frombuffer(r["sums"], np.int64).reshape(2, -1, n_classes)
-                          for r in sorted(parts, key=lambda r: r["first"])], axis=1) if parts else \
-        np.zeros((2, n + 2, n_classes), np.int64)
-    return out
+    return parts
+
+
+def _by_block(beside: DataFrame, n_classes: int, work) -> list[np.ndarray]:
+    """``work(first, counts)`` for each block of words, done by tasks; the results in the order of words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = batch.column("first").to_pylist()
+            sums = [np.frombuffer(x.as_buffer(), np.int64).reshape(2, -1, n_classes) for x in batch.column("sums")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first, pa.int64()), pa.array([work(*x).tobytes() for x in zip(first, sums)], pa.binary())],
+                ["first", "result"])
+
+    rows = beside.mapInArrow(run, "first long, result binary").collect()
+    return [np.frombuffer(r["result"], np.int64) for r in sorted(rows, key=lambda r: r["first"])]
+
+
+def _class_follows(beside: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class comes after each class."""
+    of = beside.sparkSession.sparkContext.broadcast(np.append(classes, [1, 0]))
+
+    def add(first: int, counts: np.ndarray) -> np.ndarray:
+        out = np.zeros((n_classes, n_classes), np.int64)
+        np.add.at(out, of.value[first:first + counts.shape[1]], counts[1])
+        return out
+
+    return sum(_by_block(beside, n_classes, add), np.zeros(n_classes ** 2)).reshape(n_classes, n_classes)
+
+
+def _exchanged(beside: DataFrame, words: int, follows: np.ndarray) -> np.ndarray:
+    """The new class of each frequent word."""
+    def best(first: int, counts: np.ndarray) -> np.ndarray:
+        return _exchange(counts[:, :max(words - first, 0)].astype(np.float64), follows).astype(np.int64)
+
+    return np.concatenate([np.zeros(0, np.int64), *_by_block(beside, len(follows), best)])
 
 
 def score_texts(docs: DataFrame, *, frequent: int = 1 << 17, classes: int = 16, passes: int = 4) -> DataFrame:
@@ -191,10 +222,9 @@ def score_texts(docs: DataFrame, *, frequent: int = 1 << 17, classes: int = 16,
     of = np.where(place < classes - 1, place + 2, classes + 1)  # the commonest words begin as classes of their own
     for turn in range(passes + 1):
         beside = _neighbour_counts(tokens, of, kinds)
-        follows = np.zeros((kinds, kinds))
-        np.add.at(follows, np.concatenate([of, [1, 0]]), beside[1])
+        follows = _class_follows(beside, of, kinds)
         if turn < passes:
-            of = _exchange(beside[:, :len(of)].astype(np.float64), of, follows)
+            of = _exchanged(beside, len(of), follows)
     total = int(n.sum()) + rare["tokens"] + texts
     model = ClassModel(words, n, of, follows, texts, total, len(n) + rare["types"] + (texts > 0), rare["tokens"], rare["types"])
     return _scored(tokens, rest, model)
