@@ -1,6 +1,7 @@
 """Removal of boilerplate lines that spread across many sites.
 
-A line is boilerplate when it stands on many distinct sites.  A HyperLogLog sketch
+A line is boilerplate when it stands on many distinct sites, where all copies of one
+text count as one site: a document copied to many sites keeps its lines.  A HyperLogLog sketch
 per line hash estimates their number; sketches merge by aggregation, so a line on
 every page costs one small row per task.  Lines whose estimate lies near the
 threshold are counted exactly.  Only built-in Spark functions are used.
@@ -34,28 +35,24 @@ def boilerplate_lines(lines: DataFrame, *, min_sites: int = 10, sketch_bits: int
     return spread.where(F.col("sites") > min_sites * (1 + near)).select("line").union(exact.select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int = 10,
-                       max_share: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``lines_removed``.
 
-    Lines are compared without surrounding spaces; blank lines stay.  A document
-    of which boilerplate makes up more than ``max_share`` of the characters is a
-    copy of a whole document rather than a page with boilerplate: it keeps its
-    text and is left to near-duplicate removal.  Null texts stay null.
+    Lines are compared without surrounding spaces; blank lines stay.  Documents of
+    equal text count for one site, the first by name.  Null texts stay null.
     """
-    key = F.coalesce(F.col("doc_id"), F.lit(0))  # only gathers hashes, so documents may share a key
-    lines = written(docs.select(key.alias("doc"), F.col(site).cast("string").alias("site"),
-                                F.explode(F.split("text", "\n")).alias("line"))
-                    .where(F.trim("line") != "").select("doc", "site", _line_hash(F.col("line")).alias("line"))
-                    .distinct(), "lines")
-    cut = lines.join(boilerplate_lines(lines, min_sites=min_sites), "line").groupBy("doc").agg(
+    whole = F.xxhash64("text")
+    lines = written(docs.where("text is not null").select(
+        whole.alias("whole"), F.col(site).cast("string").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
+        .where(F.trim("line") != "").groupBy("whole", _line_hash(F.col("line")).alias("line"))
+        .agg(F.min("site").alias("site")), "lines")
+    cut = lines.join(boilerplate_lines(lines, min_sites=min_sites), "line").groupBy(F.col("whole").alias("_whole")).agg(
         F.collect_set("line").alias("_cut"))
     kept = F.filter(F.split("text", "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains("_cut", _line_hash(x)))
-    rows = (docs.withColumn("_doc", key).join(cut.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
-            .withColumn("_text", F.array_join("_kept", "\n")))
-    clean = F.col("_kept").isNotNull() & (F.length("_text") >= (1 - max_share) * F.length("text"))
+    rows = (docs.withColumn("_whole", whole).join(cut, "_whole", "left")
+            .withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept)))
+    clean = F.col("_kept").isNotNull()
     return rows.withColumns({
         "lines_removed": F.when(clean, F.size(F.split("text", "\n")) - F.size("_kept")).otherwise(0),
-        "text": F.when(clean, F.col("_text")).otherwise(F.col("text")),
-    }).drop("_doc", "_cut", "_kept", "_text")
+        "text": F.when(clean, F.array_join("_kept", "\n")).otherwise(F.col("text")),
+    }).drop("_whole", "_cut", "_kept")
