@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm import (
-    class_model, decontamination, embedding_links, language_id, line_dedup, mixing, near_passages, repeated_bytes,
-    simhash, url_filter)
+    class_model, decontamination, embedding_links, language_id, line_dedup, mixing, near_passages, nearest_vectors,
+    repeated_bytes, simhash, url_filter, vector_codes)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +84,18 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that near-duplicate a passage of an earlier document."""
     return near_passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of all embeddings of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compressed_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    rows = _table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
