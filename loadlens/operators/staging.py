@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadlens.feeds import PERIOD_KEY, SERIES, FeedSpec
 from loadlens.functions.parsing import parse_date, parse_decimal, parse_utc
@@ -23,7 +24,11 @@ from loadlens.functions.parsing import parse_date, parse_decimal, parse_utc
 #: Marker in the error raised when a staging batch is rejected.
 REJECTED_MARKER = "STAGING_BATCH_REJECTED"
 
-VIOLATION_COLUMNS = ("feed", "raw_id", "column_name", "raw_text", "reason")
+VIOLATION_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("raw_id", T.LongType()),
+    T.StructField("column_name", T.StringType()), T.StructField("raw_text", T.StringType()),
+    T.StructField("reason", T.StringType())])
+VIOLATION_COLUMNS = tuple(VIOLATION_SCHEMA.fieldNames())
 
 
 class BatchRejected(RuntimeError):

@@ -540,16 +540,17 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- write jobs
 
 def _warehouse(spark: SparkSession, data_dir: str, label: str, layers=("raw", "staging"),
-               feeds=None) -> Warehouse:
-    return PL.new_warehouse(spark, new_workspace(spark, label), data_dir, layers, feeds)
+               feeds=None, root: str | None = None) -> Warehouse:
+    return PL.new_warehouse(spark, root or new_workspace(spark, label), data_dir, layers, feeds)
 
 
-def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the fetched pages into a warehouse over the landed raw tables; the appended rows.
 
-    Requests with unusable or missing pages go to the report table ``rejected_requests``.
+    Requests with unusable or missing pages go to the report table ``rejected_requests``
+    of the warehouse, which lies in the folder ``root``, or in a new one.
     """
-    wh = _warehouse(spark, data_dir, "ingest", layers=("raw",))
+    wh = _warehouse(spark, data_dir, "ingest", layers=("raw",), root=root)
     result = PL.ingest_pages(wh, read_feed_pages(spark, data_dir))
     wh.write_report("rejected_requests", result.rejected_requests)
     return result.appended_rows()
@@ -587,13 +588,14 @@ def export_mart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_COLUMNS = ("point_code", PERIOD_KEY, "actual_load_mw", "forecast_error_mw", "ramp_mw")
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land new pages, stage both feeds and return the refreshed analysis table.
 
     When landed rows violate the staged constraints, nothing is staged, the
     violations go to the report table ``constraint_violations``, and no rows are returned.
+    The warehouse lies in the folder ``root``, or in a new one.
     """
-    wh = _warehouse(spark, data_dir, "refresh")
+    wh = _warehouse(spark, data_dir, "refresh", root=root)
     result = PL.refresh(wh, read_feed_pages(spark, data_dir))
     if result.mart is None:
         wh.write_report("constraint_violations", result.violations)
@@ -602,3 +604,15 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("decimal(13,3)").alias("forecast_error_mw"),
             F.lit(None).cast("decimal(13,3)").alias("ramp_mw"))
     return result.mart.select(*REFRESH_COLUMNS)
+
+
+def refresh_with_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land new pages, set violating raw rows aside, stage all others and return the analysis table.
+
+    The rows set aside are listed by ``pipeline.read_quarantine`` of the warehouse, which
+    lies in the folder ``root``, or in a new one.
+    """
+    wh = _warehouse(spark, data_dir, "quarantine", root=root)
+    mart = PL.refresh_with_quarantine(wh, read_feed_pages(spark, data_dir)).mart
+    return mart.select("point_code", PERIOD_KEY, "actual_load_mw", "forecast_error_mw",
+                       "renewable_generation_mw", "ramp_mw")

@@ -84,8 +84,11 @@ def test_publish_view_sees_later_rows(spark, fixture_dir, tmp_path):
     expected = sorted(map(tuple, PL.staged_mart(wh).collect()))
     got = sorted(map(tuple, spark.table(view).collect()))
     assert got == expected
-    PL.publish_mart(wh, "mart_under_test")
-    assert spark.table(view).count() == 10
+    # A made-up later row shows in the view without publishing it again.
+    wh.append_raw(LOAD, spark.createDataFrame([
+        (12, "CTR", "MP-1", None, None, "2024-10-27 01:15:00", "1", None, "2", "2024-10-27", None, None, None)], LOAD.raw_schema()))
+    PL.stage_feed(wh, LOAD, incremental=True)
+    assert spark.table(view).count() == 11
 
 
 def test_export_replaces_snapshot(spark, fixture_dir, tmp_path):
@@ -135,10 +138,102 @@ def test_incremental_staging_reads_new_series_with_lower_ids(spark, fixture_dir,
         PL.stage_feed(wh, LOAD, incremental=True)
 
 
-def test_reports_hold_every_refused_row(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.write_report("constraint_violations", spark.range(45))
-    assert wh.report("constraint_violations").count() == 45
+def _feeds_with_pages(spark, folder, pages, load_records=LOAD_RECORDS):
+    write_feeds(spark, folder, load_records=load_records)
+    spark.createDataFrame(pages, FEED_PAGES_SCHEMA).write.mode("overwrite").parquet(f"{folder}/feed_pages.parquet")
+    return folder
+
+
+def _next_day(*values, day="2024-10-28"):
+    return _page(int(day[-2:]), "load", day, 0, json.dumps({"value": _records(
+        *((f"{day} 00:{15 * n:02d}:00", v) for n, v in enumerate(values))), "nextLink": None}))
+
+
+def test_refresh_reports_violations_and_stages_nothing(spark, tmp_path):
+    folder = _feeds_with_pages(spark, str(tmp_path / "in"), [
+        _next_day("1", "n/a"), _page(3, "load", "2024-10-29", 0, '{"value": [')])
+    root = str(tmp_path / "wh")
+    assert jobs.incremental_refresh(spark, folder, root).count() == 0
+    wh = Warehouse(spark, root, folder)
+    assert [tuple(r)[1:] for r in wh.report("constraint_violations").collect()] == [(13, "load_actual", "n/a", "bad_number")]
+    assert wh.staged(LOAD).count() == 0 and wh.staged(GENERATION).count() == 0
+    jobs.ingest_feed_pages(spark, folder, root)
+    assert [r.request_date for r in wh.report("rejected_requests").collect()] == [date(2024, 10, 29)]
+
+
+def test_refresh_twice_equals_once(spark, tmp_path):
+    folder = _feeds_with_pages(spark, str(tmp_path / "in"), [_next_day("1", "2")])
+    root = str(tmp_path / "wh")
+    once = sorted(map(tuple, jobs.incremental_refresh(spark, folder, root).collect()))
+    assert len(once) == 12
+    assert sorted(map(tuple, jobs.incremental_refresh(spark, folder, root).collect())) == once
+    # without violations the quarantine changes nothing
+    apart = jobs.refresh_with_quarantine(spark, folder, str(tmp_path / "other")).drop("renewable_generation_mw")
+    assert sorted(map(tuple, apart.collect())) == once
+    assert PL.read_quarantine(Warehouse(spark, str(tmp_path / "other"))).count() == 0
+
+
+def test_quarantine_sets_bad_rows_aside_and_stages_the_rest(spark, tmp_path):
+    # Made-up bad rows: a first version that is no number, one without a key, one with two faults.
+    bad = [{"dtime_utc": "2024-10-27 02:00:00", "business_date": "2024-10-27", "load_actual": "1 234,5"},
+           {"dtime_utc": "2024-10-27 02:00:00", "business_date": "2024-10-27", "load_actual": "77"},
+           {"dtime_utc": None, "business_date": "2024-10-27", "load_actual": "5"},
+           {"dtime_utc": "soon", "business_date": "2024-10-27", "load_actual": "NaN"}]
+    folder = _feeds_with_pages(spark, str(tmp_path / "in"), [_next_day("1", "n/a", "3")], [*LOAD_RECORDS, *bad])
+    wh = Warehouse(spark, str(tmp_path / "wh"), folder)
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet")
+    result = PL.refresh_with_quarantine(wh, pages)
+    aside = [(12, "load_actual"), (14, "dtime_utc"), (15, "dtime_utc"), (15, "load_actual"), (17, "load_actual")]
+    assert sorted((r.raw_id, r.column_name) for r in PL.read_quarantine(wh).collect()) == aside
+    assert result.violations.count() == 5 and wh.raw(LOAD).count() == 18
+    staged = {r.period_end_utc: r.source_raw_id for r in wh.staged(LOAD).collect()}
+    assert len(staged) == 13 and staged[datetime(2024, 10, 27, 2, 0)] == 13
+    assert result.mart.count() == 13
+    before = sorted(map(tuple, wh.staged(LOAD).collect()))
+    again = PL.refresh_with_quarantine(wh, pages)
+    assert again.violations.count() == 0 and PL.read_quarantine(wh).count() == 5
+    assert sorted(map(tuple, wh.staged(LOAD).collect())) == before
+
+
+def test_quarantine_after_a_refused_refresh(spark, tmp_path):
+    folder = _feeds_with_pages(spark, str(tmp_path / "in"), [_next_day("1", "n/a")])
+    wh = Warehouse(spark, str(tmp_path / "wh"), folder)
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet")
+    assert PL.refresh(wh, pages).mart is None
+    assert PL.refresh_with_quarantine(wh, pages).mart.count() == 11
+    assert PL.refresh(wh, pages).mart.count() == 11
+
+
+def test_small_batch_reads_only_its_months(spark, fixture_dir, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"), fixture_dir).create_layers()
+    PL.stage_feed(wh, LOAD, incremental=True)
+    read = []
+    staged = wh.staged
+    monkeypatch.setattr(wh, "staged", lambda spec, months=None: read.append(months) or staged(spec, months))
+    late = spark.createDataFrame([
+        # Made-up late rows: a new period and a respelling of it, and a revision of a staged one.
+        (12, "CTR", "MP-1", None, None, "2024-10-27 01:15:00", "1", None, "2", "2024-10-27", None, None, None),
+        (13, "CTR", "MP-1", None, None, "2024-10-27T01:15:00Z", "1", None, "3", "2024-10-27", None, None, None),
+        (14, "CTR", "MP-1", None, None, "2024-10-27 01:00:00", "1", None, "4", "2024-10-27", None, None, None),
+    ], LOAD.raw_schema())
+    wh.append_raw(LOAD, late)
+    assert PL.stage_feed(wh, LOAD, incremental=True).count() == 11
+    assert [m for m in read if m is not None] == [[date(2024, 10, 1)]]
+    plan = staged(LOAD, [date(2024, 10, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [period_month" in plan.replace("isnotnull(period_month", "period_month")
+    assert wh.unstaged_landings(LOAD) == []
+
+
+def test_failed_export_leaves_the_snapshot(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    mart = spark.sql("select date'2024-10-05' business_date, 1 id union all select date'2024-11-05', 2")
+    assert sorted(r.id for r in PL.export_mart(mart, path).collect()) == [1, 2]
+    broken = mart.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("int"))
+    with pytest.raises(Exception, match="lost"):
+        PL.export_mart(broken, path)
+    assert sorted(r.id for r in PL.read_snapshot(spark, path).collect()) == [1, 2]
+    assert [r.id for r in PL.export_mart(mart.where("id = 1"), path).collect()] == [1]
+    assert [r.id for r in PL.read_snapshot(spark, path).collect()] == [1]
 
 
 def test_quality_reports_are_empty_for_a_rejected_feed(spark, tmp_path):
