@@ -119,7 +119,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, *, k: int = 5, recall:
 
     Every row is indexed.  The tree is fitted to vectors of about ``max_sample``
     components in all, chosen by a hash of their ids; its leaves hold ``leaf_rows``
-    rows or, in tables too large for that, more.  The number
+    rows or the square root of the table's rows, if that is more.  The number
     of visits is that at which ``calibration`` queries find the share ``recall`` of their
     neighbours.
     """
@@ -138,7 +138,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, *, k: int = 5, recall:
     share = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(1 << 30)) < int((1 << 30) * min(max_sample / width / max(total, 1), 1))
     sample = single.where(share).select("ids", "vector").toArrow()
     sample = sample.take(np.argsort([i[0] for i in sample["ids"].to_pylist()])) if len(sample) else sample
-    tree = MeansTree(unit(matrix(sample["vector"].combine_chunks(), width)), leaf=max(round(leaf_rows * len(sample) / max(total, 1)), 8))
+    tree = MeansTree(unit(matrix(sample["vector"].combine_chunks(), width)), leaf=max(round(max(leaf_rows, total ** 0.5) * len(sample) / max(total, 1)), 8))
     shared = spark.sparkContext.broadcast(tree)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +166,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, *, k: int = 5, recall:
                                                   some.column("vector").take(pa.array(row))], ["leaf", "part", "query", "ids", "vector"])
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows, ids = None, [], []
+        group, rows, ids, best = None, [], [], []
         for batch in batches:
             leaf, part, query = (batch.column(c).to_numpy() for c in ("leaf", "part", "query"))
             change = np.flatnonzero((np.diff(leaf) != 0) | (np.diff(part) != 0) | (np.diff(query) != 0)) + 1
@@ -183,9 +183,15 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, *, k: int = 5, recall:
                     for first in range(0, b - a, 1024):
                         own = some.slice(first, 1024)
                         n, row, score = _closest(matrix(own.column("vector"), width), rows[0], least, k + 1)
-                        yield pa.RecordBatch.from_arrays(
+                        best.append(pa.RecordBatch.from_arrays(
                             [own.column("ids").flatten().take(pa.array(n)), ids[0].take(pa.array(row)), pa.array(score)],
-                            ["query_id", "ids", "score"])
+                            ["query_id", "ids", "score"]))
+                        if sum(map(len, best)) > 1 << 19:  # a query meets many leaves in one task
+                            best = _best(best, k + 1)
+                            if sum(map(len, best)) > 1 << 18:
+                                yield from best
+                                best = []
+        yield from _best(best, k + 1)
 
     parts = index.groupBy("leaf").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     kept = index.join(parts, "leaf").select(
@@ -197,6 +203,18 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, *, k: int = 5, recall:
     return _ranked(found, k)
 
 
+def _best(found: list[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
+    """The ``k`` best rows of each query, ties to the smaller id."""
+    if not found:
+        return []
+    rows = pa.Table.from_batches(found).combine_chunks()
+    ids = rows["ids"].combine_chunks()
+    query, least = rows["query_id"].to_numpy(), ids.flatten().take(pa.array(np.cumsum(ids.value_lengths()) - ids.value_lengths().to_numpy()))
+    order = np.lexsort((least.to_numpy(), -rows["score"].to_numpy(), query))
+    place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return rows.take(pa.array(order[place < k])).combine_chunks().to_batches()
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of the neighbours found (``query_id``, ``ids`` of equal vectors, ``score``)."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
