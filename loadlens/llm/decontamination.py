@@ -1,23 +1,30 @@
 """Benchmark decontamination by greedy string tiling.
 
 A document is contaminated by a test item when passages copied from the item
-cover most of it, in whatever order they stand.  Shared runs of words are found
-by Karp-Rabin hashing and the longest is marked first; marked words are used once
-(running Karp-Rabin greedy string tiling, Wise, 1993).
+cover most of it, in whatever order they stand.  Shared runs of words (seeds) are
+hashed by Karp-Rabin and joined; of every document and item that share enough of
+them, the longest match is marked first, and marked words are used once (running
+Karp-Rabin greedy string tiling, Wise, 1993).
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.llm.repeats import passes, repeated_hashes
+from loadlens.llm.storage import written
+from loadlens.llm.text_arrays import SpanHashes, mixed, text_slices, word_spans
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 
 
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -29,25 +36,42 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+def _useful(doc: np.ndarray, at: np.ndarray, size: int, shortest: int) -> np.ndarray:
+    """``at`` without places whose next ``size`` words stand so often before that no tile needs them.
+
+    All tiles together cover at most ``size`` words of the document, so they touch a
+    limited number of such places.  This keeps texts that repeat one word for ever cheap.
+    """
+    most = size * (size // shortest + 2)
+    if len(at) <= most:
+        return at
+    ahead = _runs(np.append(doc, np.zeros(size, np.uint64)), size)[at]
+    order = np.argsort(ahead, kind="stable")
+    new = np.append(True, ahead[order[1:]] != ahead[order[:-1]])
+    number = np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
+    return at[np.sort(order[number < most])]
+
+
 def tiles(item: np.ndarray, doc: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of two word arrays: (start in item, start in document, length), longest first.
 
     Tiles don't overlap in either array and have at least ``shortest`` words.
     Ties go to the earliest start in the item, then in the document.
     """
-    at = defaultdict(list)
-    for i, h in enumerate(_runs(item, shortest).tolist()):
-        at[h].append(i)
-    hashes = _runs(doc, shortest)
-    diagonals = defaultdict(list)
-    for j in np.flatnonzero(np.isin(hashes, np.fromiter(at, np.uint64, len(at)))).tolist():
-        for i in at[int(hashes[j])]:
-            diagonals[j - i].append(i)
-    found = []
-    for shift, starts in diagonals.items():
-        cuts = np.flatnonzero(np.diff(starts) > 1) + 1
-        for run in np.split(np.array(starts), cuts):
-            found.append((-(int(run[-1]) - int(run[0]) + shortest), int(run[0]), int(run[0]) + shift))
+    seeds, runs = _runs(item, shortest), _runs(doc, shortest)
+    order = np.argsort(seeds, kind="stable")
+    first, last = (np.searchsorted(seeds[order], runs, side) for side in ("left", "right"))
+    at = _useful(doc, np.flatnonzero(first < last), len(item), shortest)
+    if not len(at):
+        return []
+    n = last[at] - first[at]
+    i = order[np.arange(n.sum()) + np.repeat(first[at] - np.cumsum(n) + n, n)]
+    shift = np.repeat(at, n) - i
+    by_shift = np.lexsort((i, shift))
+    i, shift = i[by_shift], shift[by_shift]
+    begin = np.flatnonzero(np.append(True, (shift[1:] != shift[:-1]) | (i[1:] != i[:-1] + 1)))
+    end = np.append(begin[1:], len(i)) - 1
+    found = list(zip((i[begin] - i[end] - shortest).tolist(), i[begin].tolist(), (i[begin] + shift[begin]).tolist()))
     heapq.heapify(found)
     used_item, used_doc, out = np.zeros(len(item), bool), np.zeros(len(doc), bool), []
     while found:
@@ -65,58 +89,129 @@ def tiles(item: np.ndarray, doc: np.ndarray, shortest: int) -> list[tuple[int, i
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words of letters and digits, joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words of letters and digits, separated by spaces."""
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED)
+    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"([{unspaced}])", " $1 ")
+    return F.regexp_replace(apart, r"[^\p{L}\p{N}]+", " ").cast("binary")
 
 
-def _coverage(items: list[tuple[int, str]], shortest: int, min_coverage: float):
-    ids = {w: np.uint64(n) for n, w in enumerate(sorted({w for _, t in items for w in t.split()}), 1)}
-    spread = np.random.default_rng(7).integers(1, 2**63, len(ids) + 1, dtype=np.uint64)
-    spread[0] = 0  # a word of no item
-    arrays = [np.array([spread[ids[w]] for w in t.split()], np.uint64) for _, t in items]
-    seeds = sorted({(int(h), n) for n, a in enumerate(arrays) for h in _runs(a, shortest)})
-    hashes, owners = np.array([h for h, _ in seeds], np.uint64), np.array([n for _, n in seeds], np.int64)
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, never 0, and the row that holds it."""
+    starts, ends, row = word_spans(data, offsets)
+    return np.maximum(SpanHashes(data).of(starts, ends), np.uint64(1)), row
 
-    @F.pandas_udf("array<struct<item_id: long, coverage: double, tiles: int>>")
-    def covered(texts: pd.Series) -> pd.Series:
-        number = {w: int(n) for w, n in ids.items()}
-        out = []
-        for text in texts:
-            known = np.fromiter((number.get(w, 0) for w in text.split(" ")), np.int64)
-            runs = _runs(spread[known], shortest)
-            if len(runs):  # only runs of known words can be shared
-                gaps = np.concatenate([[0], np.cumsum(known == 0)])
-                runs = np.unique(runs[gaps[shortest:] == gaps[:-shortest]])
-            first, last = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
-            hit = first < last
-            met = sorted({int(n) for a, b in zip(first[hit], last[hit]) for n in owners[a:b]})
-            found = []
-            for n in met:
-                marked = tiles(arrays[n], spread[known], shortest)
-                share = sum(size for _, _, size in marked) / len(arrays[n])
-                if share >= min_coverage:
-                    found.append({"item_id": items[n][0], "coverage": share, "tiles": len(marked)})
-            out.append(found)
-        return pd.Series(out)
-
-    return covered
-
-
-def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, shortest: int = 5,
-                           min_coverage: float = 0.8, block_chars: int = 20_000_000) -> DataFrame:
-    """``docs`` with ``matches``: an array of ``item_id``, ``coverage`` and ``tiles``.
+
+def _lists(rows: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+    """The values of each wanted row; ``rows`` ascend."""
+    cuts = np.append(np.searchsorted(rows, wanted), len(rows)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64)))
+
+
+def _item_words(items: DataFrame) -> DataFrame:
+    """``item`` (a number of its own for each row), ``item_id`` and ``words`` as hashes."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, data in text_slices(batch.column("text")):
+                words, row = _word_hashes(data, offsets)
+                n = len(offsets) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("item_id").slice(first, n), _lists(row, words, np.arange(n))], ["item_id", "words"])
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    return written(items.select("item_id", _words(F.col("text")).alias("text"))
+                   .mapInArrow(hashed, f"item_id {kind}, words array<long>")
+                   .withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+
+
+def _item_seeds(items: DataFrame, shortest: int) -> DataFrame:
+    """``seed`` and how often (``n``) it stands in each ``item``."""
+    @F.pandas_udf("array<long>")
+    def seeds(words: pd.Series) -> pd.Series:
+        return pd.Series([mixed(_runs(w.view(np.uint64), min(len(w), shortest)), min(len(w), shortest)).view(np.int64)
+                          for w in words])
+
+    return written(items.select("item", F.explode(seeds("words")).alias("seed")).groupBy("item", "seed")
+                   .agg(F.count("*").alias("n")), "benchmark-seeds")
+
+
+def _shared_parts(texts: DataFrame, seeds: DataFrame, lengths: list[int]) -> DataFrame:
+    """For each text with seeds of any item: its ``seeds``, and the ``words`` they cover with a 0 for each gap.
+
+    Tiles consist of seeds, so the words left out can't belong to one.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(
+        repeated_hashes(seeds.select(F.col("seed").alias("value"), F.lit(2).alias("n"))))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, offsets, data in text_slices(batch.column("text"), 1 << 20):
+                words, row = _word_hashes(data, offsets)
+                edges, rows, found = np.zeros(len(words) + 1, np.int64), [], []
+                for k in lengths:
+                    own = mixed(_runs(words, k), k)
+                    at = np.flatnonzero((row[:len(own)] == row[k - 1:][:len(own)]) & passes(shared.value, own))
+                    edges += np.bincount(at, minlength=len(edges)) - np.bincount(at + k, minlength=len(edges))
+                    rows.append(row[at])
+                    found.append(own[at])
+                rows, found = np.concatenate(rows), np.concatenate(found)
+                wanted = np.unique(rows)
+                if not len(wanted):
+                    continue
+                order = np.lexsort((found, rows))
+                rows, found = rows[order], found[order]
+                new = np.append(True, (rows[1:] != rows[:-1]) | (found[1:] != found[:-1]))
+                kept = np.flatnonzero(np.cumsum(edges)[:-1])
+                gaps = np.flatnonzero(np.append(True, (np.diff(kept) > 1) | (np.diff(row[kept]) > 0)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(start + wanted)) for c in ("_hash", "_check")),
+                     _lists(rows[new], found[new], wanted),
+                     _lists(np.insert(row[kept], gaps, row[kept][gaps]), np.insert(words[kept], gaps, 0), wanted)],
+                    ["_hash", "_check", "seeds", "words"])
+
+    found = texts.mapInArrow(parts, "_hash long, _check int, seeds array<long>, words array<long>")
+    return written(found.dropDuplicates(["_hash", "_check"]), "texts-with-seeds")
+
+
+def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, shortest: int = 5, fewest: int = 3,
+                           min_coverage: float = 0.8) -> DataFrame:
+    """``docs`` with ``matches``: an array of ``item_id``, ``coverage`` and ``tiles``, by ``item_id``.
 
     An item of ``benchmark`` (``item_id``, ``text``) matches when tiles of at
-    least ``shortest`` words cover ``min_coverage`` of its words.  Null texts and
-    items of fewer words match nothing.  A repeated item matches as often.  The
-    test set is sent to the tasks in blocks of about ``block_chars`` characters,
-    each compared with all documents.
+    least ``shortest`` words cover ``min_coverage`` of its words.  A shorter item
+    matches where it stands whole; one of less than ``fewest`` words, which any text may
+    hold by chance, matches nothing.  In scripts without spaces a character counts
+    as a word.  Null and empty texts and items without an id match nothing.  A repeated
+    item matches as often.  A column of ``docs`` named ``matches`` is replaced.
     """
-    items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("text"))
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = math.ceil(total / block_chars) or 1
-    words, found = _words(F.col("text")), []
-    for n in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n).collect()
-        found.append(_coverage(sorted((r.item_id, r.text) for r in block), shortest, min_coverage)(words))
-    return docs.withColumn("matches", F.concat(*found) if len(found) > 1 else found[0])
+    items = _item_words(benchmark.where("item_id is not null")).where(F.size("words") >= fewest)
+    size = F.least(F.size("words"), F.lit(shortest))
+    lengths = sorted(r[0] for r in items.select(size).distinct().collect())  # at most ``shortest`` numbers
+    kind = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, coverage: double, tiles: int>>"
+    if not lengths:
+        return docs.withColumn("matches", F.array().cast(kind))
+    seeds = _item_seeds(items, shortest)
+    # equal texts are compared once
+    key = {"_hash": F.xxhash64("text"), "_check": F.hash("text")}
+    texts = _shared_parts(docs.where("text is not null").select(
+        *(c.alias(name) for name, c in key.items()), _words(F.col("text")).alias("text")), seeds, lengths)
+
+    # a tile of t words holds t - size + 1 seeds, which is t / size or more
+    enough = F.ceil(F.lit(min_coverage) * F.size("words") / size - 1e-9)
+    pairs = (texts.select("_hash", "_check", F.explode("seeds").alias("seed")).join(seeds, "seed")
+             .groupBy("_hash", "_check", "item").agg(F.sum("n").alias("n"))
+             .join(items.select("item", "item_id", F.col("words").alias("item_words"), enough.alias("enough")), "item")
+             .where("n >= enough").join(texts.select("_hash", "_check", "words"), ["_hash", "_check"]))
+
+    @F.pandas_udf("coverage double, tiles int")
+    def tiled(item: pd.Series, text: pd.Series) -> pd.DataFrame:
+        out = []
+        for a, b in zip(item, text):
+            marked = tiles(a.view(np.uint64), b.view(np.uint64), min(len(a), shortest))
+            out.append((sum(n for _, _, n in marked) / len(a), len(marked)))
+        return pd.DataFrame(out, columns=["coverage", "tiles"])
+
+    found = written(pairs.withColumn("t", tiled("item_words", "words")).where(F.col("t.coverage") >= min_coverage)
+                    .groupBy("_hash", "_check").agg(F.sort_array(F.collect_list(F.struct(
+                        "item_id", "t.coverage", "t.tiles"))).alias("matches")), "benchmark-matches")
+    return docs.drop("matches").withColumns(key).join(found, ["_hash", "_check"], "left").drop("_hash", "_check").withColumn(
+        "matches", F.coalesce("matches", F.array().cast(kind)))

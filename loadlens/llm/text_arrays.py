@@ -69,7 +69,7 @@ _powers = {}
 
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``, kept for the next call."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         out = np.full(max(n, 1 << 20), np.uint64(base))
         out[0] = 1
         _powers[base] = np.multiply.accumulate(out)
