@@ -116,7 +116,7 @@ def plan_mix(docs: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), share:
     before = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("_source", "_part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("_offset")
                            ).join(F.broadcast(table), "_source")
-    inside = Window.partitionBy("_source", "_part").orderBy("_place", "doc_id").rowsBetween(
+    inside = Window.partitionBy("_source", "_part").orderBy("_place", "doc_id", F.xxhash64("text")).rowsBetween(
         Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         offsets, ["_source", "_part"])
@@ -136,10 +136,11 @@ def mixture(docs: DataFrame, **settings) -> DataFrame:
     """The mixed documents, one row each time one is taken, with ``shard`` and ``place``.
 
     Settings are those of ``plan_mix``.  A document of which only some words are
-    taken holds those words, joined by single spaces.
+    taken holds those words, with the white space between them.
     """
     rows = plan_mix(docs, **settings).withColumn("_draw", F.explode("draws"))
-    some = F.array_join(F.slice(F.split(F.btrim("text", F.lit(_WHITE)), GAPS), F.lit(1), F.col("_draw.words")), " ")
+    words = F.split(F.btrim("text", F.lit(_WHITE)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # with the gap after each
+    some = F.btrim(F.array_join(F.slice(words, F.lit(1), F.col("_draw.words")), ""), F.lit(_WHITE))
     return rows.withColumns({
         "text": F.when(F.col("_draw.words") < F.col("size"), some).otherwise(F.col("text")),
         "shard": F.col("_draw.shard"), "place": F.col("_draw.place"),
