@@ -91,7 +91,10 @@ def tiles(item: np.ndarray, doc: np.ndarray, shortest: int) -> list[tuple[int, i
 def _words(text: Column) -> Column:
     """Lower-case words of letters and digits, separated by spaces."""
     unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED)
-    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"([{unspaced}])", " $1 ")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # looking up the script of each character is slow, so only texts beyond these ranges need it
+    some = lower.rlike(r"[\x{E00}-\x{1FFF}\x{2E80}-\x{10FFFF}]")
+    apart = F.when(some, F.regexp_replace(lower, f"([{unspaced}])", " $1 ")).otherwise(lower)
     return F.regexp_replace(apart, r"[^\p{L}\p{N}]+", " ").cast("binary")
 
 
@@ -144,7 +147,7 @@ def _shared_parts(texts: DataFrame, seeds: DataFrame, lengths: list[int]) -> Dat
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, offsets, data in text_slices(batch.column("text"), 1 << 20):
+            for start, offsets, data in text_slices(batch.column("text"), 1 << 17):
                 words, row = _word_hashes(data, offsets)
                 edges, rows, found = np.zeros(len(words) + 1, np.int64), [], []
                 for k in lengths:
@@ -169,7 +172,9 @@ def _shared_parts(texts: DataFrame, seeds: DataFrame, lengths: list[int]) -> Dat
                     ["_hash", "_check", "seeds", "words"])
 
     found = texts.mapInArrow(parts, "_hash long, _check int, seeds array<long>, words array<long>")
-    return written(found.dropDuplicates(["_hash", "_check"]), "texts-with-seeds")
+    found = written(found.dropDuplicates(["_hash", "_check"]), "texts-with-seeds")
+    shared.unpersist()
+    return found
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, shortest: int = 5, fewest: int = 3,
