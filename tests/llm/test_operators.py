@@ -115,6 +115,12 @@ def test_linked_fingerprints_come_once_each(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_fingerprint_cells_are_never_broadcast(spark):
+    """A fingerprint stands in 70 cells, so a table that looks small enough to broadcast is not."""
+    links = simhash.linked_fingerprints(spark.range(50).toDF("fingerprint"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_embeddings_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 32))
