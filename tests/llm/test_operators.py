@@ -367,6 +367,21 @@ def test_passages_around_a_common_line_are_found(spark):
     assert pairs <= expected and len(pairs) >= 68
 
 
+def test_texts_unlike_the_earliest_still_meet(spark):
+    """Made-up chains of edits around a line of all texts: each text resembles the one before, not the first."""
+    rng = random.Random(21)
+    line, rows = _words(rng, 20).split(), []
+    for i in range(30):
+        text = [*_words(rng, 15).split(), *line, *_words(rng, 15).split()]
+        for k, edited in enumerate((None, 1, 48, 8, 41)):
+            if edited is not None:
+                text[edited] = f"changed{i}"
+            rows.append((k * 100 + i, " ".join(text)))
+    found = near_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    label = _components([i for i, _ in rows], [(r.doc_id, r.other_id) for r in found])
+    assert all(label[i] == i % 100 for i, _ in rows)
+
+
 @pytest.mark.parametrize("mirror", [False, True])
 def test_a_mirror_hides_no_boilerplate(spark, mirror):
     """Made-up pages of 20 sites with a common notice, and a site that copies them all and sorts first."""
