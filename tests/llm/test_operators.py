@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -78,6 +79,21 @@ def test_crowded_anchors_give_the_same_spans(docs):
     assert covered(1) == covered(10_000)
 
 
+def test_only_texts_with_repeats_are_cut(docs):
+    """Texts that lose nothing join the result past the Python step, which would hold whole batches of them."""
+    plan = repeated_bytes.remove_repeated_bytes(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cut(") == 1
+
+
+def test_contexts_are_indexed_in_small_groups_of_whole_anchors():
+    anchors = np.repeat(np.arange(400), np.arange(400) % 7 + 1)
+    rows = pd.DataFrame({"anchor": anchors, "first": np.arange(len(anchors))})
+    groups = list(repeated_bytes.anchor_groups((rows[a:a + 700] for a in range(0, len(rows), 700)), 50))
+    assert pd.concat(groups)["first"].tolist() == rows["first"].tolist()
+    assert max(map(len, groups)) < 50 + 7
+    assert sum(g["anchor"].nunique() for g in groups) == 400
+
+
 def test_run_length_index_knows_every_longest_match():
     text = np.frombuffer(b"banana bandana \xff ananas banana", np.uint8)
     neighbour, match = repeated_bytes.RunLengthIndex(text).matching_statistics()
