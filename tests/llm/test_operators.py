@@ -355,6 +355,32 @@ def test_window_similarity_matches_plain_sets():
         assert found.tolist() == [x if x >= 0.8 else 0.0 for x in plain] and 0 < np.count_nonzero(found) < 71
 
 
+def test_long_repetitions_keep_all_their_windows():
+    rng, width = np.random.default_rng(6), 10
+    parts = [rng.integers(100, 1 << 40, 30), np.full(5000, 7), rng.integers(100, 1 << 40, 15), np.tile([1, 2, 3], 900),
+             np.full(400, 8)]
+    text, bounds = np.concatenate(parts).astype(np.uint64), np.array([0, 2000, 2000, 5045, 8145])
+    at, kept = near_passages.without_cycles(text, bounds, width)
+
+    def windows(values, cuts):
+        return [{frozenset(values[k:k + width].tolist()) for k in range(a, z - width + 1)} for a, z in zip(cuts, cuts[1:])]
+
+    assert windows(text[at], kept) == windows(text, bounds) and len(at) < 200
+    assert len(near_passages.compact_windows(text[at], kept, width, 1)[0]) < 120
+
+
+def test_passages_of_one_word_are_found_whole(spark):
+    """Made-up texts that repeat a word thousands of times between other words."""
+    rng = random.Random(14)
+    start, end = _words(rng, 60), _words(rng, 60)
+    rows = [(1, f"{start} {'la ' * 3000}{end}"), (2, f"{start} {'la ' * 3000}{end}"), (3, f"{_words(rng, 80)} {'la ' * 2000}{_words(rng, 70)}")]
+    found = {(r.doc_id, r.other_id): r for r in near_passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[2, 1].first_word, found[2, 1].last_word) == (0, 3120)
+    own = found[3, 1]
+    assert 65 <= own.first_word <= 80 and 2080 <= own.last_word <= 2095
+
+
 def test_edited_passages_share_a_key():
     """At a similarity of 0.8, the hardest case that counts as alike."""
     rng, width, found = np.random.default_rng(4), 46, 0
