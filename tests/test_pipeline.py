@@ -91,6 +91,26 @@ def test_publish_view_sees_later_rows(spark, fixture_dir, tmp_path):
     assert spark.table(view).count() == 11
 
 
+def test_published_view_finds_ramps_before_the_join(spark, tmp_path):
+    # Made-up rows: two of a series without a code, and one of MP-1 with a generation row.
+    folder = write_feeds(spark, str(tmp_path / "in"), load_records=[
+        {"point_code": None, "dtime_utc": "2024-09-30 10:00:00", "business_date": "2024-09-30", "load_actual": "5"},
+        {"point_code": None, "dtime_utc": "2024-09-30 10:15:00", "business_date": "2024-09-30", "load_actual": "3"},
+        {"dtime_utc": "2024-09-30 10:30:00", "business_date": "2024-09-30", "load_actual": "9"},
+    ], generation_records=[
+        {"point_code": None, "dtime_utc": "2024-09-30 10:15:00", "business_date": "2024-09-30", "pv": "1", "wi": "1"},
+        {"dtime_utc": "2024-09-30 10:30:00", "business_date": "2024-09-30", "pv": "1", "wi": "2"},
+    ])
+    wh = Warehouse(spark, str(tmp_path / "wh"), folder).create_layers()
+    PL.stage_feed(wh, LOAD)
+    PL.stage_feed(wh, GENERATION)
+    rows = spark.table(PL.publish_mart(wh, "mart_with_odd_series")) \
+        .select("point_code", "ramp_mw", "absolute_ramp_mw", "renewable_generation_mw")
+    assert {tuple(r) for r in rows.collect()} == {(None, None, None, None), (None, -2, 2, None), ("MP-1", None, None, 3)}
+    # the row before is read in place: no copy of it goes through the exchanges
+    assert "struct(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_export_replaces_snapshot(spark, fixture_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), fixture_dir).create_layers()
     PL.stage_feed(wh, LOAD)
