Near-duplicate documents: compare fingerprints in fewer, narrower cells (op7_simhash_near_dedup)

Symptom: the data shuffled to find close fingerprints grew faster than the documents: 5 times the documents shuffled 6.7 times as much.
Evidence: almost all of it was the join of the grid's cells. Each fingerprint stood in 70 cells, as rows of five numbers, and the two sides of the join moved them separately (883 of 907 MB).
Fix: 30 cells of the same selectivity now cover every choice of four segments. Only the fingerprint and its cell are moved; both sides read the same exchange, and the single key is worked out after it.
Effect: at 0.6 GB of input CPU 499 -> 409 s, shuffle 1.52 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3032 -> 2319 s, shuffle 15.32 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 235 -> 303 MB; with hot keys, at 0.6 GB of input CPU 410 -> 468 s, shuffle 1.23 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 237 -> 170 MB.

@@ -6,9 +6,9 @@ word shingles (Charikar, 2002).  Fingerprints link when few bits differ.
 Links are found through an embedding: the fingerprint is cut into 32 segments of
 two bits, and each segment is replaced by its number of set bits.  The Manhattan
 distance between two embeddings never exceeds the number of differing bits, so a
-range join there misses no link.  The grid of that join has eight groups of four
-segments: embeddings within distance d agree wholly on at least 8 - d groups, so
-it is enough to meet on every choice of 8 - d groups.
+range join there misses no link.  Embeddings within distance d differ in at most d
+segments, so they agree wholly on a cell, a set of segments, that holds none of
+these.  The grid of that join has a cell for every choice of d segments.
 """
 
 from __future__ import annotations
@@ -70,41 +70,52 @@ def _manhattan(a: Column, b: Column) -> Column:
     return F.bit_count(x.bitwiseAND(low)) + 2 * F.bit_count(high.bitwiseAND(low).bitwiseAND(F.bitwise_not(x)))
 
 
-def _equal_groups(x: Column) -> Column:
-    """From the exclusive or of two embeddings: one bit, the lowest, set in each byte that is zero."""
-    for shift, keep in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-        x = x.bitwiseOR(F.shiftrightunsigned(x, shift).bitwiseAND(F.lit(keep)))
-    return F.bitwise_not(x).bitwiseAND(F.lit(0x0101010101010101))
-
-
 def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _cells(max_bits: int) -> list[int]:
+    """Bit masks of segments: whichever ``max_bits`` segments are chosen, one mask holds none of them.
+
+    For three or four, the segments form 16 groups, and each of 15 parities of a group's number
+    halves these.  Four groups always stand on one side of some parity: that they agree on it
+    asks three things of four bits, so bits other than all zeros do.  The other side is the cell.
+    """
+    if 3 <= max_bits <= 4:
+        width = 4
+        cells = [[g for g in range(16) if (g & parity).bit_count() % 2 == side] for parity in range(1, 16) for side in (0, 1)]
+    else:
+        width = 8
+        cells = combinations(range(8), 8 - max_bits)
+    return [_signed(sum(((1 << width) - 1) << (width * g) for g in groups)) for groups in cells]
+
+
 def linked_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Pairs ``a``, ``b`` (a < b) of distinct values of ``fingerprint`` with at most ``max_bits`` differing bits.
 
-    Each pair comes once: it is taken only where the chosen groups are the first
-    on which the two embeddings agree.
+    Each pair comes once: it is taken only in the first cell on which the two embeddings agree.
     """
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must lie between 0 and 7")
-    need = 8 - max_bits
-    cells = [(_signed(sum(0xFF << (8 * g) for g in groups)), _signed((1 << (8 * groups[-1] + 8)) - 1))
-             for groups in combinations(range(8), need)]
-    grid = F.explode(F.array(*(F.struct(F.lit(m).alias("mask"), F.lit(u).alias("upto")) for m, u in cells)))
-    rows = (fingerprints.select("fingerprint").distinct()
-            .select("fingerprint", _set_bits_by_segment(F.col("fingerprint")).alias("counts"), grid.alias("cell"))
-            .select("fingerprint", "counts", "cell.mask", "cell.upto",
-                    F.col("counts").bitwiseAND(F.col("cell.mask")).alias("key")))
+    cells = _cells(max_bits)
+    rows = fingerprints.select("fingerprint").distinct().select(
+        "fingerprint", F.explode(F.array(*map(F.lit, cells))).alias("cell"))
     # Spark takes the rows for as few as the fingerprints and would broadcast them, though each stands in every cell
     a, b = rows.alias("a"), rows.hint("merge").alias("b")
-    x = F.col("a.counts").bitwiseXOR(F.col("b.counts"))
-    return a.join(b, (F.col("a.mask") == F.col("b.mask")) & (F.col("a.key") == F.col("b.key"))
+    counts_a, counts_b = (_set_bits_by_segment(F.col(f"{side}.fingerprint")) for side in "ab")
+
+    def key(counts: Column, cell: Column) -> Column:
+        """The counts in a cell; segments outside read 3, which is no count, so keys of two cells differ."""
+        return counts.bitwiseOR(F.bitwise_not(cell))
+
+    x = counts_a.bitwiseXOR(counts_b)
+    first = F.coalesce(*(F.when(x.bitwiseAND(F.lit(cell)) == 0, F.lit(cell)) for cell in cells))
+    # both sides move the same two columns, so one exchange serves them; the keys are worked out after it
+    return a.join(b, (key(counts_a, F.col("a.cell")) == key(counts_b, F.col("b.cell")))
                   & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-                  & (_manhattan(F.col("a.counts"), F.col("b.counts")) <= max_bits)
+                  & (_manhattan(counts_a, counts_b) <= max_bits)
                   & (F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits)
-                  & (F.bit_count(_equal_groups(x).bitwiseAND(F.col("a.upto"))) == need)
+                  & (first == F.col("a.cell"))
                   ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 

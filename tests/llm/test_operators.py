@@ -2,7 +2,9 @@
 
 import hashlib
 import inspect
+import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -132,11 +134,39 @@ def test_linked_fingerprints_come_once_each(spark):
 
 
 def test_fingerprint_cells_are_never_broadcast(spark):
-    """A fingerprint stands in 70 cells, so a table that looks small enough to broadcast is not."""
+    """A fingerprint stands in 30 cells, so a table that looks small enough to broadcast is not."""
     links = simhash.linked_fingerprints(spark.range(50).toDF("fingerprint"))
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_fingerprint_cells_avoid_any_changed_segments():
+    cells = [cell % (1 << 64) for cell in simhash._cells(4)]
+    assert len(cells) == 30 and all(cell.bit_count() == 32 for cell in cells)
+    for groups in itertools.combinations(range(16), 4):
+        assert any(not any(cell >> (4 * g) & 15 for g in groups) for cell in cells)
+
+
+@pytest.mark.parametrize("max_bits", [0, 3, 5, 7])
+def test_linked_fingerprints_for_other_distances(spark, max_bits):
+    rng = random.Random(7)
+    values = {rng.getrandbits(64) for _ in range(5)} | {0}
+    for v in list(values):
+        values |= {v ^ sum(1 << b for b in rng.sample(range(64), k)) for k in range(1, 9)}
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    rows = [(v,) for v in [*signed, *signed[:9], None, None]]  # values that repeat and nulls link nothing more
+    found = simhash.linked_fingerprints(spark.createDataFrame(rows, "fingerprint long"), max_bits).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= max_bits)
+
+
+def test_fingerprints_are_dealt_to_their_cells_once(spark):
+    """Both sides of the join read one exchange of two columns."""
+    links = simhash.linked_fingerprints(spark.range(50).toDF("fingerprint"))
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[fingerprint#\d+L, cell#\d+L\]", plan)
+
+
 def test_embeddings_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 32))
