@@ -16,12 +16,13 @@ from loadlens.functions.timebucket import elapsed_seconds, step_interval
 
 def previous_period(df: DataFrame, values=("actual_load_mw",), series=SERIES,
                     ts: str = PERIOD_KEY, prefix: str = "previous_") -> DataFrame:
-    """Add ``previous_<ts>`` and ``previous_<value>`` for every row of each series."""
-    series = list(series)
-    snap = F.struct(F.col(ts).alias("ts"), *[F.col(v).alias(v) for v in values])
-    lagged = df.withColumn("_previous", F.lag(snap).over(Window.partitionBy(*series).orderBy(ts)))
-    return lagged.select(*df.columns, F.col("_previous.ts").alias(f"{prefix}{ts}"),
-                         *[F.col(f"_previous.{v}").alias(f"{prefix}{v}") for v in values])
+    """Add ``previous_<ts>`` and ``previous_<value>`` for every row of each series.
+
+    One lag per column: a lag over a struct would send a second copy of these
+    columns through the exchange by series.
+    """
+    before = Window.partitionBy(*series).orderBy(ts)
+    return df.select("*", *[F.lag(c).over(before).alias(f"{prefix}{c}") for c in (ts, *values)])
 
 
 def with_demand_ramp(df: DataFrame, step_minutes: int = 15, ts: str = PERIOD_KEY,

@@ -44,3 +44,8 @@ def test_no_job_funnels_rows_into_one_task_or_python(spark, fixture_dir):
         plan = _plan(getattr(jobs, name)(spark, fixture_dir))
         assert "SinglePartition" not in plan, name
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_previous_rows_are_not_copied_through_the_exchange(spark, fixture_dir):
+    plan = jobs.demand_ramps(spark, fixture_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(" in plan and "struct(" not in plan

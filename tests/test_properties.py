@@ -46,3 +46,14 @@ def test_result_independent_of_partitioning(spark):
     a = sorted(map(tuple, previous_period(df.repartition(1)).collect()))
     b = sorted(map(tuple, previous_period(df.repartition(7)).collect()))
     assert a == b
+
+
+def test_previous_period_of_odd_series(spark):
+    t = [datetime(2024, 1, 1, h) for h in range(3)]
+    # Made-up rows: a series without a code, a missing value, and a row without a time.
+    rows = [(None, t[0], Decimal(1)), (None, t[1], Decimal(2)), ("A", None, Decimal(3)), ("A", t[0], None), ("A", t[2], Decimal(4))]
+    found = previous_period(spark.createDataFrame(rows, SCHEMA))
+    assert found.columns == [*SCHEMA.fieldNames(), "previous_period_end_utc", "previous_actual_load_mw"]
+    assert {tuple(r) for r in found.collect()} == {
+        (None, t[0], Decimal(1), None, None), (None, t[1], Decimal(2), t[0], Decimal(1)), ("A", None, Decimal(3), None, None),
+        ("A", t[0], None, None, Decimal(3)), ("A", t[2], Decimal(4), t[0], None)}
