@@ -13,6 +13,8 @@ undefined ratio is NULL, never an error.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def mean_mw(c: str) -> Column:
     return F.try_divide(F.sum(F.col(c)).cast("double"), F.count(F.col(c)))
 
 
+def sum_mw(value: Column) -> Column:
+    """Exact sum of MW values, NULL when there is none, added up in whole kilowatts.
+
+    Stored values have three decimals, so nothing is rounded.  For groups that tasks hand on,
+    a long takes less room and time than a decimal of 22 digits.  It holds the sum of four
+    million of the largest values.
+    """
+    kilowatts = F.sum((value * 1000).cast("long"))
+    return (kilowatts.cast("decimal(19,0)") * F.lit(Decimal("0.001"))).cast("decimal(23,3)")
+
+
 def avg_demand_cols() -> list[Column]:
     return [mean_mw("actual_load_mw").alias("avg_demand_mw")]
 

@@ -51,8 +51,9 @@ def area_system_report(spark: SparkSession, data_dir: str) -> DataFrame:
     on_grid = (F.date_trunc("minute", PERIOD_KEY) == F.col(PERIOD_KEY)) & (F.minute(PERIOD_KEY) % 15 == 0)
     judged = F.when(F.col("forecast_error_mw").isNotNull(), F.col("actual_load_mw"))
     system = I.load_periods(spark, data_dir).where(on_grid).groupBy("area_code", PERIOD_KEY).agg(
-        F.sum("actual_load_mw").alias("demand"), F.sum("forecast_error_mw").alias("error"),
-        F.sum(judged).alias("base"), F.sum("ramp_mw").alias("ramp"))
+        A.sum_mw(F.col("actual_load_mw")).cast("decimal(22,3)").alias("demand"),
+        A.sum_mw(F.col("forecast_error_mw")).alias("error"),
+        A.sum_mw(judged).alias("base"), A.sum_mw(F.col("ramp_mw")).alias("ramp"))
     error = F.abs("error").cast("double")
     first_peak = F.when(F.col("demand").isNotNull(), F.struct(-F.col("demand"), F.col(PERIOD_KEY)))
     return system.groupBy("area_code").agg(

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadlens.operators.measures import sum_mw
 from loadlens.operators.timeseries import previous_period
 
 SCHEMA = T.StructType([T.StructField("point_code", T.StringType()),
@@ -57,3 +59,15 @@ def test_previous_period_of_odd_series(spark):
     assert {tuple(r) for r in found.collect()} == {
         (None, t[0], Decimal(1), None, None), (None, t[1], Decimal(2), t[0], Decimal(1)), ("A", None, Decimal(3), None, None),
         ("A", t[0], None, None, Decimal(3)), ("A", t[2], Decimal(4), t[0], None)}
+
+
+def test_sum_mw_equals_the_decimal_sum(spark):
+    most = Decimal("999999999.999")
+    rows = [("most", most)] * 50 + [("least", -most)] * 50 + [("mixed", Decimal(v)) for v in ("0.001", "-0.002", "12.5")] \
+        + [("mixed", None), ("none", None), (None, Decimal("0.007"))]
+    sums = spark.createDataFrame(rows, "series string, mw decimal(12,3)").groupBy("series").agg(
+        sum_mw(F.col("mw")).alias("exact"), F.sum("mw").alias("plain"))
+    assert "sum(cast((mw" in sums._jdf.queryExecution().optimizedPlan().toString()  # longs, not decimals, are handed on
+    found = {r.series: (r.exact, r.plain) for r in sums.collect()}
+    assert found["none"] == (None, None) and found["mixed"][0] == Decimal("12.499") and found[None][0] == Decimal("0.007")
+    assert len(found) == 5 and all(exact == plain for exact, plain in found.values())
